@@ -16,7 +16,7 @@ _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 def iso_date(text: Column) -> Column:
     """Parse ``YYYY-MM-DD`` strictly: null unless the text is exactly that form
     and names a real calendar day (no 2019-02-30, no spaces, no other layout)."""
-    return F.when(text.rlike(_ISO_DATE), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(_ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def is_iso_date(text: Column) -> Column:
