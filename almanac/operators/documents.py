@@ -357,3 +357,24 @@ def revisions(payloads: DataFrame) -> DataFrame:
         .where(F.col("old_value") != F.col("new_value"))
         .select(*DOCUMENT_KEY, "date", "old_value", "new_value")
     )
+
+
+def clean_with_verdicts(payloads: DataFrame) -> DataFrame:
+    """One pass over the documents giving both verdicts and clean values.
+
+    Rows: ``landing_key, fetched_at, reason, date, value``. An accepted
+    document gives one row per date; a rejected or empty document gives one
+    row with null date and value, so every document appears with its reason.
+    Copies are removed."""
+    parsed = _payload_ordered_records(parse_documents(payloads))
+    records = F.when(F.col("reason").isNull(), F.col("records_by_payload"))
+    return (
+        parsed.select(*DOCUMENT_KEY, "reason", F.explode_outer(records).alias("_r"))
+        .select(
+            *DOCUMENT_KEY,
+            "reason",
+            F.col("_r.date").alias("date"),
+            F.col("_r.value").cast(STORE_DECIMAL).alias("value"),
+        )
+        .distinct()
+    )
