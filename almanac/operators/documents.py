@@ -57,8 +57,8 @@ def provider(landing_key: Column) -> Column:
 def parse_documents(payloads: DataFrame) -> DataFrame:
     """Parse each document and add its per-document verdict columns.
 
-    Output columns: ``landing_key``, ``fetched_at``, ``provider``, ``records``
-    (array of string maps, null when absent), ``value_field`` (field holding
+    Output columns: ``landing_key``, ``fetched_at``, ``provider``,
+    ``has_array`` (the record array is present), ``value_field`` (field holding
     values, null when none), ``read_field`` (field read for values: ``value``,
     or ``price`` for commodity documents without ``value``), ``record_count``,
     ``raw_dates``, ``raw_values``, ``numbers`` (parsed doubles) and ``reason``
@@ -87,17 +87,25 @@ def parse_documents(payloads: DataFrame) -> DataFrame:
         F.when(F.col("provider") == "fred", F.lit("value")).when(commodity, F.coalesce("value_field", F.lit("price"))),
     )
     parsed = evaluate_once(
-        parsed.withColumn("record_count", F.size(recs).cast("long"))
-        .withColumn("raw_dates", F.transform(recs, lambda r: r["date"]))
-        .withColumn("raw_values", F.transform(recs, lambda r: r[F.col("read_field")]))
-        .withColumn("numbers", F.transform(F.transform(recs, lambda r: r[F.col("read_field")]), parse_number))
+        parsed.select(
+            *DOCUMENT_KEY,
+            "provider",
+            "_is_json",
+            recs.isNotNull().alias("has_array"),
+            "value_field",
+            "read_field",
+            F.size(recs).cast("long").alias("record_count"),
+            F.transform(recs, lambda r: r["date"]).alias("raw_dates"),
+            F.transform(recs, lambda r: r[F.col("read_field")]).alias("raw_values"),
+            F.transform(F.transform(recs, lambda r: r[F.col("read_field")]), parse_number).alias("numbers"),
+        )
     )
     bad_date = F.exists("raw_dates", lambda d: ~is_iso_date(d))
     overflow = F.exists("numbers", is_overflow)
     reason = (
         F.when(F.col("provider").isNull(), F.lit("unknown_source"))
         .when(~F.col("_is_json"), F.lit("malformed_json"))
-        .when(recs.isNull(), F.lit("missing_root"))
+        .when(~F.col("has_array"), F.lit("missing_root"))
         .when((F.col("record_count") == 0) | F.col("value_field").isNull(), F.lit("missing_field"))
         .when(bad_date, F.lit("bad_date"))
         .when(overflow, F.lit("overflow"))
@@ -136,7 +144,7 @@ def _last_per_date(df: DataFrame, sorted_col: str, out: str) -> DataFrame:
         lambda r, i: (i + 1 == F.size(arr))
         | (F.try_element_at(arr, i + 2).getField("date") != r.getField("date")),
     )
-    return df.withColumn(out, kept)
+    return evaluate_once(df.withColumn(out, kept))
 
 
 def with_fill(parsed: DataFrame) -> DataFrame:
@@ -148,7 +156,7 @@ def with_fill(parsed: DataFrame) -> DataFrame:
     ``kept``: structs (date, pos, value) of the records after the leading
     nulls, in array order, with filled values."""
     n = F.col("record_count")
-    df = evaluate_once(parsed.withColumn("_nz", _non_null_positions(F.col("numbers"))))
+    df = evaluate_once(parsed.drop("raw_values").withColumn("_nz", _non_null_positions(F.col("numbers"))))
     df = df.withColumn("dropped", F.coalesce(F.try_element_at("_nz", F.lit(1)), n).cast("long"))
     leading = F.array_repeat(F.lit(None).cast("double"), F.col("dropped").cast("int"))
     df = evaluate_once(df.withColumn("filled", F.concat(leading, _carry(F.col("numbers"), F.col("_nz"), n))))
@@ -176,7 +184,7 @@ def _date_ordered_records(parsed: DataFrame) -> DataFrame:
             lambda d, r: F.struct(iso_date(d).alias("date"), r.getField("pos").alias("pos"), r.getField("value").alias("value")),
         )
     )
-    df = evaluate_once(parsed.withColumn("_ordered", ordered))
+    df = evaluate_once(parsed.drop("raw_values").withColumn("_ordered", ordered).drop("numbers", "raw_dates"))
     df = evaluate_once(df.withColumn("_values", F.transform("_ordered", lambda r: r.getField("value"))))
     df = evaluate_once(df.withColumn("_nz", _non_null_positions(F.col("_values"))))
     n = F.size("_ordered")
@@ -195,7 +203,7 @@ def _date_ordered_records(parsed: DataFrame) -> DataFrame:
 def _payload_ordered_records(parsed: DataFrame) -> DataFrame:
     """Add ``records_by_payload``: kept records (array-order fill), one per
     date, the later in array order."""
-    filled = with_fill(parsed).withColumn("_sorted", F.array_sort("kept"))
+    filled = with_fill(parsed).drop("filled", "numbers", "raw_dates").withColumn("_sorted", F.array_sort("kept"))
     return _last_per_date(filled, "_sorted", "records_by_payload").drop("_sorted")
 
 
@@ -243,7 +251,7 @@ def reason_counts(payloads: DataFrame) -> DataFrame:
 
 
 def _with_array(payloads: DataFrame) -> DataFrame:
-    return parse_documents(payloads).where(F.col("records").isNotNull())
+    return parse_documents(payloads).where(F.col("has_array"))
 
 
 def unnest(payloads: DataFrame) -> DataFrame:

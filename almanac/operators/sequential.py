@@ -31,12 +31,40 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
 
 
+def _extreme(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    out: str,
+    largest: bool,
+    known_only: bool = False,
+) -> DataFrame:
+    """One row per ``keys`` group: ``value`` on the group's first (or last)
+    row in ``order``; with ``known_only``, on its first (or last) row whose
+    value is not null.
+
+    ``order[0]`` must be a fixed-width column (a date) and the remaining
+    columns break ties. The first aggregate groups by the tie-breakers too and
+    orders by ``order[0]`` alone, so Spark runs it as a hash aggregate that
+    combines map-side (a group holding many rows does not concentrate); only
+    its small result is ordered by the full key."""
+    lead, rest = order[0], list(order[1:])
+    pick = F.max_by if largest else F.min_by
+    top = F.max if largest else F.min
+    present = F.col(value).isNotNull() if known_only else F.lit(True)
+    at = F.when(present, F.col(lead))
+    partial = df.groupBy(*keys, *rest).agg(pick(F.col(value), at).alias("_v"), top(at).alias("_at"))
+    full = F.when(F.col("_at").isNotNull(), F.struct(F.col("_at"), *_cols(rest)))
+    return partial.groupBy(*keys).agg(pick(F.col("_v"), full).alias(out))
+
+
 def first_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str) -> DataFrame:
     """Attach ``out``: the value on the first row of each ``keys`` group in ``order``.
 
     Computed as an aggregate (partial aggregation absorbs hot groups) joined
     back on the keys, so no group is sorted in one task."""
-    firsts = df.groupBy(*keys).agg(F.min_by(F.col(value), F.struct(*_cols(order))).alias(out))
+    firsts = _extreme(df, keys, order, value, out, largest=False)
     return df.join(firsts, list(keys), "inner")
 
 
@@ -56,7 +84,7 @@ def previous_value(
     chunked = df.withColumn(_CHUNK, split_by)
     w = Window.partitionBy(*keys, _CHUNK).orderBy(*_cols(order))
     inner = chunked.withColumn("_lag", F.lag(value).over(w)).withColumn("_rn", F.row_number().over(w))
-    tails = chunked.groupBy(*keys, _CHUNK).agg(F.max_by(F.col(value), F.struct(*_cols(order))).alias("_tail"))
+    tails = _extreme(chunked, [*keys, _CHUNK], order, value, "_tail", largest=True)
     tails = tails.withColumn(
         "_prev_tail", F.lag("_tail").over(Window.partitionBy(*keys).orderBy(_CHUNK))
     ).drop("_tail")
@@ -94,8 +122,7 @@ def carry_forward(
     inner = chunked.withColumn("_ff", F.last(value, ignorenulls=True).over(running))
     if previous_out:
         inner = inner.withColumn("_ff_prev", F.lag("_ff").over(w)).withColumn("_rn", F.row_number().over(w))
-    last_known = F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.struct(*_cols(order))))
-    tails = chunked.groupBy(*keys, _CHUNK).agg(last_known.alias("_tail"))
+    tails = _extreme(chunked, [*keys, _CHUNK], order, value, "_tail", largest=True, known_only=True)
     before = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     tails = tails.withColumn("_carry", F.last("_tail", ignorenulls=True).over(before)).drop("_tail")
     joined = inner.join(tails, [*keys, _CHUNK], "inner").withColumn(out, F.coalesce("_ff", "_carry"))
