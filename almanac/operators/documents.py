@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from almanac.functions.dates import iso_date, is_iso_date
 from almanac.functions.numbers import STORE_DECIMAL, is_infinite, is_overflow, parse_number
 from almanac.operators.evaluation import evaluate_once
+from almanac.session import checkpoint_root
 
 FRED_PREFIX = "fred/"
 ALPHA_VANTAGE_PREFIX = "alpha_vantage/"
@@ -54,6 +55,24 @@ def provider(landing_key: Column) -> Column:
     )
 
 
+def spread_documents(payloads: DataFrame) -> DataFrame:
+    """Spread documents over the cluster before parsing when the scan gives
+    too few partitions.
+
+    Documents are few and large (one series' history each), so a small
+    landing table can arrive as a single split and be parsed by one task. A
+    large table already yields many splits and is left alone: it is only
+    redistributed (by key and fetch time, which keeps copies together and is
+    deterministic on retry) when it has fewer partitions than the session's
+    parallelism."""
+    if payloads.isStreaming:
+        return payloads
+    target = payloads.sparkSession.sparkContext.defaultParallelism
+    if payloads.rdd.getNumPartitions() >= target:
+        return payloads
+    return payloads.repartition(2 * target, *DOCUMENT_KEY)
+
+
 def parse_documents(payloads: DataFrame) -> DataFrame:
     """Parse each document and add its per-document verdict columns.
 
@@ -64,7 +83,7 @@ def parse_documents(payloads: DataFrame) -> DataFrame:
     ``raw_dates``, ``raw_values``, ``numbers`` (parsed doubles) and ``reason``
     (null when the document is accepted). The body is parsed once and dropped."""
     doc = F.from_json(F.col("body"), _DOCUMENT_SCHEMA, _JSON_OPTIONS)
-    parsed = payloads.select(*DOCUMENT_KEY, "body", provider(F.col("landing_key")).alias("provider"), doc.alias("_doc"))
+    parsed = spread_documents(payloads).select(*DOCUMENT_KEY, "body", provider(F.col("landing_key")).alias("provider"), doc.alias("_doc"))
     corrupt = F.col("_doc").isNull() | F.col("_doc._corrupt_record").isNotNull()
     # A body the struct reader rejects may still be valid JSON of another shape
     # (for instance a bare array); only then is the body parsed a second time.
@@ -340,15 +359,17 @@ def revisions(payloads: DataFrame) -> DataFrame:
     document of the same key: ``landing_key, fetched_at, date, old_value,
     new_value`` for dates present in both with different cleaned values.
 
-    Documents are parsed once. ``explode_outer`` keeps an accepted document
+    Documents are parsed once: ``explode_outer`` keeps an accepted document
     with no values as one null row, so it still takes its place in the chain
-    of documents; the distinct rows feed both the document list and the
-    values through one shared exchange."""
+    of documents, and the cleaned rows are checkpointed so the document list
+    and the values read them instead of parsing again."""
+    checkpoint_root(payloads.sparkSession)
     accepted = _payload_ordered_records(parse_documents(payloads).where(F.col("reason").isNull()))
     rows = (
         accepted.select(*DOCUMENT_KEY, F.explode_outer("records_by_payload").alias("_r"))
         .select(*DOCUMENT_KEY, F.col("_r.date").alias("date"), F.col("_r.value").cast(STORE_DECIMAL).alias("value"))
         .distinct()
+        .checkpoint(eager=True)
     )
     docs = rows.select(*DOCUMENT_KEY).distinct()
     # One row per document; a key has one document per fetch, so this window is small.
