@@ -178,6 +178,11 @@ def view_quarterly_pct_change(spark: SparkSession, tables_dir: str) -> DataFrame
     return _view(spark, tables_dir, "quarterly", "pct_change")
 
 
+def view_quarterly_pct_change_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarterly percentage change with empty quarters padded by the last value."""
+    return _view(spark, tables_dir, "quarterly", "pct_change", fill_gaps=True)
+
+
 def view_yearly_absolute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every series from 2010 on at each year's close, absolute values."""
     return _view(spark, tables_dir, "yearly", "absolute")
