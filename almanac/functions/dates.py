@@ -10,13 +10,16 @@ PERIOD_MONTHS = {"monthly": 1, "quarterly": 3, "yearly": 12}
 INTERVALS = ("daily", "monthly", "quarterly", "yearly")
 
 _TRUNC_UNIT = {"monthly": "month", "quarterly": "quarter", "yearly": "year"}
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Exactly four-digit year (0001 or later), two-digit month and day, nothing else.
+_ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def iso_date(text: Column) -> Column:
     """Parse ``YYYY-MM-DD`` strictly: null unless the text is exactly that form
-    and names a real calendar day (no 2019-02-30, no spaces, no other layout)."""
-    return F.when(text.rlike(_ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
+    and names a real calendar day (no 2019-02-30, no spaces, no other layout).
+
+    The pattern fixes the layout, so the cast only has to validate the day."""
+    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
 def is_iso_date(text: Column) -> Column:

@@ -39,22 +39,28 @@ def _rounded_wide(value: Column) -> Column:
     return value.try_cast(T.DecimalType(38, 4))
 
 
+# Below this magnitude no double can round to 1e11 at four places, so the
+# exact decimal check is only needed above it.
+_NEAR_LIMIT = 99_999_999_999.0
+
+
 def is_overflow(value: Column) -> Column:
     """True for doubles the store cannot hold: infinite, or rounded |v| >= 1e11.
 
     Null and NaN are not overflow (they are missing values)."""
-    finite = value.isNotNull() & ~F.isnan(value) & ~is_infinite(value)
     wide = _rounded_wide(value)
-    return F.coalesce(
-        is_infinite(value) | (finite & (wide.isNull() | (F.abs(wide) >= F.lit(OVERFLOW_LIMIT)))),
-        F.lit(False),
+    exact = wide.isNull() | (F.abs(wide) >= F.lit(OVERFLOW_LIMIT))
+    return (
+        F.when(value.isNull() | F.isnan(value), F.lit(False))
+        .when(is_infinite(value), F.lit(True))
+        .when(F.abs(value) >= F.lit(_NEAR_LIMIT), exact)
+        .otherwise(F.lit(False))
     )
 
 
 def quantize(value: Column) -> Column:
     """Round a double to the stored DECIMAL(15,4); null when missing or overflowing."""
-    usable = value.isNotNull() & ~F.isnan(value) & ~is_overflow(value)
-    return F.when(usable, _rounded_wide(value).cast(STORE_DECIMAL))
+    return F.when(~is_overflow(value) & ~is_missing(value), _rounded_wide(value).cast(STORE_DECIMAL))
 
 
 def is_missing(value: Column) -> Column:
