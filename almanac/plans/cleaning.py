@@ -18,7 +18,7 @@ TTL_SECONDS = landing.DEFAULT_TTL_SECONDS
 
 
 def _payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "payloads")
+    return landing.read_landing_table(spark, tables_dir)
 
 
 def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,13 +17,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.sources.catalog import routed_catalog
-from almanac.sources.tables import PAYLOADS
+from almanac.sources.tables import PAYLOADS, read_table
 
 DOCUMENT_KEY = ["landing_key", "fetched_at"]
 # Documents younger than this are reused instead of fetched again.
 DEFAULT_TTL_SECONDS = 86_400
 
 
+def spread_documents(payloads: DataFrame) -> DataFrame:
+    """Spread a freshly scanned landing table over the cluster when the scan
+    gives too few partitions.
+
+    Documents are few and large (one series' history each), so a small
+    landing table can arrive as a single split and be parsed by one task.
+    Such a table is small by construction (fewer splits than the session's
+    parallelism), so redistributing it by key and fetch time is cheap; it also
+    keeps copies together and is deterministic on retry. A large table
+    already yields many splits and is returned unchanged. Call this on the
+    scan itself, where counting partitions only lists files."""
+    if payloads.isStreaming:
+        return payloads
+    target = payloads.sparkSession.sparkContext.defaultParallelism
+    if payloads.rdd.getNumPartitions() >= target:
+        return payloads
+    return payloads.repartition(2 * target, *DOCUMENT_KEY)
+
+
+def read_landing_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``payloads`` table of ``tables_dir``, spread for parsing."""
+    return spread_documents(read_table(spark, tables_dir, "payloads"))
+
+
 def latest_documents(payloads: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """The newest document per landing key (fetched no later than ``as_of``
     when given): ``landing_key, fetched_at, body``."""
