@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,8 +130,8 @@ def land(spark: SparkSession, fetched: DataFrame, log_path: str) -> None:
     try:
         seen = spark.read.schema(PAYLOADS).parquet(log_path).select(*DOCUMENT_KEY)
         new = fetched.join(seen, DOCUMENT_KEY, "left_anti")
-    except Exception as exc:  # the log does not exist yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+    except AnalysisException as exc:  # the log does not exist yet
+        if "PATH_NOT_FOUND" not in str(exc):
             raise
         new = fetched
     new.write.mode("append").parquet(log_path)
