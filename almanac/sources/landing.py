@@ -107,21 +107,6 @@ def freshness(
     )
 
 
-def fresh_documents(
-    catalog: DataFrame,
-    payloads: DataFrame,
-    as_of: dt.datetime,
-    ttl_seconds: float = DEFAULT_TTL_SECONDS,
-) -> DataFrame:
-    """Per catalog row, its newest document if younger than the TTL at
-    ``as_of``: ``catalog_pos, landing_key, fetched_at, body`` (body null when
-    there is no fresh document). Stale documents are never used."""
-    status = freshness(catalog, payloads, as_of, ttl_seconds).where(F.col("freshness") == "fresh")
-    wanted = status.select("landing_key", "fetched_at").distinct()
-    bodies = payloads.join(wanted, DOCUMENT_KEY, "left_semi").dropDuplicates(DOCUMENT_KEY)
-    return status.select("catalog_pos", "landing_key", "fetched_at").join(bodies, DOCUMENT_KEY, "left")
-
-
 def land(spark: SparkSession, fetched: DataFrame, log_path: str) -> None:
     """Append fetched documents whose (key, fetch time) the log at
     ``log_path`` has not seen; the log is created when absent. Logged rows are
