@@ -73,20 +73,27 @@ def parse_documents(payloads: DataFrame) -> DataFrame:
     records = F.when(F.col("provider") == "fred", F.col("_doc.observations")).when(
         F.col("provider") == "alpha_vantage", F.col("_doc.data")
     )
+    records = F.when(~corrupt, records)
+    has_value = F.exists(records, lambda r: F.map_contains_key(r, "value"))
+    has_price = F.exists(records, lambda r: F.map_contains_key(r, "price"))
+    commodity = F.col("provider") == "alpha_vantage"
+    value_field = F.when(has_value, F.lit("value")).when(commodity & has_price, F.lit("price"))
+    read_field = F.when(F.col("provider") == "fred", F.lit("value")).when(
+        commodity, F.when(has_value, F.lit("value")).otherwise(F.lit("price"))
+    )
+    # The field names are computed once per document here, so the lambdas
+    # below read them instead of scanning the records again per record.
     parsed = evaluate_once(
-        parsed.select(*DOCUMENT_KEY, "provider", F.when(~corrupt, records).alias("records"), is_json.alias("_is_json"))
+        parsed.select(
+            *DOCUMENT_KEY,
+            "provider",
+            records.alias("records"),
+            is_json.alias("_is_json"),
+            value_field.alias("value_field"),
+            read_field.alias("read_field"),
+        )
     )
     recs = F.col("records")
-    has_value = F.exists(recs, lambda r: F.map_contains_key(r, "value"))
-    has_price = F.exists(recs, lambda r: F.map_contains_key(r, "price"))
-    commodity = F.col("provider") == "alpha_vantage"
-    parsed = parsed.withColumn(
-        "value_field",
-        F.when(has_value, F.lit("value")).when(commodity & has_price, F.lit("price")),
-    ).withColumn(
-        "read_field",
-        F.when(F.col("provider") == "fred", F.lit("value")).when(commodity, F.coalesce("value_field", F.lit("price"))),
-    )
     parsed = evaluate_once(
         parsed.select(
             *DOCUMENT_KEY,
