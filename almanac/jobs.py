@@ -66,6 +66,8 @@ JOBS: dict[str, Job] = {
     "quantize_value": loading.quantize_value,
     "resolve_indicator_ids": loading.resolve_indicator_ids,
     "assign_indicator_ids": loading.assign_indicator_ids,
+    "staged_load_report": loading.staged_load_report,
+    "catalog_name_conflicts": loading.catalog_name_conflicts,
     "upsert_indicators": loading.upsert_indicators,
     "upsert_observations": loading.upsert_observations,
     # ingest

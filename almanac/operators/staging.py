@@ -127,6 +127,34 @@ def accepted_rows(staged: DataFrame, indicators: DataFrame) -> DataFrame:
     )
 
 
+def load_report(staged: DataFrame, indicators: DataFrame) -> DataFrame:
+    """Per (batch, name): ``applied`` or ``rejected``, the first rule the group
+    breaks (``unknown_indicator``, ``ambiguous_name``, ``null_date``,
+    ``missing_value``, ``out_of_range``) and the dates it writes when applied."""
+    checks = constraint_report(staged)
+    names = name_matches(indicators).select("indicator_name", "matches")
+    dates = (
+        staged.where(F.col("date").isNotNull())
+        .groupBy(*GROUP)
+        .agg(F.count_distinct("date").alias("_dates"))
+    )
+    joined = checks.join(names, "indicator_name", "left").join(dates, GROUP, "left")
+    matches = F.coalesce(F.col("matches"), F.lit(0))
+    reason = (
+        F.when(matches == 0, F.lit("unknown_indicator"))
+        .when(matches > 1, F.lit("ambiguous_name"))
+        .when(F.col("null_dates") > 0, F.lit("null_date"))
+        .when(F.col("null_values") > 0, F.lit("missing_value"))
+        .when(F.col("out_of_range") > 0, F.lit("out_of_range"))
+    )
+    return joined.select(
+        *GROUP,
+        F.when(reason.isNull(), F.lit("applied")).otherwise(F.lit("rejected")).alias("status"),
+        reason.alias("reason"),
+        F.when(reason.isNull(), F.coalesce(F.col("_dates"), F.lit(0))).otherwise(F.lit(0)).cast("long").alias("rows_written"),
+    )
+
+
 def latest_per_key(rows: DataFrame) -> DataFrame:
     """Apply batches in order of (loaded_at, batch_id): per (id, date) the row
     of the latest batch wins. Output: ``date, indicator_id, value``."""

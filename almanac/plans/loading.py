@@ -49,6 +49,20 @@ def assign_indicator_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def staged_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per staged batch and series: applied or rejected, why, and dates written."""
+    return staging.load_report(
+        read_table(spark, tables_dir, "staged_observations"), read_table(spark, tables_dir, "indicators")
+    )
+
+
+def catalog_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series names that would be ambiguous after merging the catalog."""
+    return dimension.name_conflicts(
+        read_table(spark, tables_dir, "series_catalog"), read_table(spark, tables_dir, "indicators")
+    )
+
+
 def upsert_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dimension after merging the catalog, written to a store copy."""
     store = SeriesStore(spark, new_work_folder(spark, "store")).create()

@@ -153,3 +153,41 @@ def test_bootstrap_store(spark, tables):
 def test_rebuild_store_from_landing(spark, tables):
     obs, _ = L.replay(L.read(tables, "series_catalog"), L.read(tables, "payloads"), L.read(tables, "indicators"), [])
     assert_same_rows(spark_rows(ingest.rebuild_store_from_landing(spark, tables)), frame(L.as_rows(obs), OBS_COLS))
+
+
+def test_staged_load_report(spark, tables):
+    staged = L.read(tables, "staged_observations")
+    names = {}
+    for r in L.read(tables, "indicators"):
+        names.setdefault(r["indicator_name"], []).append(r["indicator_id"])
+    groups = {}
+    for r in staged:
+        groups.setdefault((r["batch_id"], r["indicator_name"]), []).append(r)
+    expected = []
+    for (b, n), rows in groups.items():
+        m = len(names.get(n, []))
+        reason = (
+            "unknown_indicator" if m == 0 else "ambiguous_name" if m > 1
+            else "null_date" if any(r["date"] is None for r in rows)
+            else "missing_value" if any(not L.finite(r["value"]) for r in rows)
+            else "out_of_range" if any(L.stored(r["value"])[1] for r in rows)
+            else None
+        )
+        written = len({r["date"] for r in rows}) if reason is None else 0
+        expected.append((b, n, "applied" if reason is None else "rejected", reason, written))
+    cols = ["batch_id", "indicator_name", "status", "reason", "rows_written"]
+    assert_same_rows(spark_rows(loading.staged_load_report(spark, tables)), frame(expected, cols))
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1"])
+def test_catalog_name_conflicts(spark, data_root, sf):
+    tables = os.path.join(data_root, sf)
+    catalog = L.read(tables, "series_catalog")
+    dim = L.upsert_indicators(catalog, L.read(tables, "indicators"))
+    by_name = {}
+    for (symbol, name), _ in dim.items():
+        by_name.setdefault(name, []).append(symbol)
+    rows = [(n, len(s), sorted(s), sum(r["indicator_name"] == n for r in catalog)) for n, s in by_name.items() if len(s) > 1]
+    got = spark_rows(loading.catalog_name_conflicts(spark, tables))
+    got_rows = sorted((r.indicator_name, r.series, list(r.symbols), r.catalog_rows) for r in got.itertuples())
+    assert got_rows == sorted(rows) and rows
