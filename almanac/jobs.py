@@ -60,6 +60,7 @@ JOBS: dict[str, Job] = {
     "preview_series": cleaning.preview_series,
     "normalize_payloads": cleaning.normalize_payloads,
     "payload_revisions": cleaning.payload_revisions,
+    "series_revision_summary": cleaning.series_revision_summary,
     # staged batches and the dimension
     "dedupe_last_wins": loading.dedupe_last_wins,
     "check_constraints": loading.check_constraints,

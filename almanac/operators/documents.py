@@ -377,6 +377,17 @@ def revisions(payloads: DataFrame) -> DataFrame:
     )
 
 
+def revision_summary(payloads: DataFrame) -> DataFrame:
+    """Per accepted document that revised its predecessor: how many values it
+    changed, the largest absolute change and the earliest revised date."""
+    changes = revisions(payloads)
+    return changes.groupBy(*DOCUMENT_KEY).agg(
+        F.count(F.lit(1)).alias("revised"),
+        F.max(F.abs(F.col("new_value") - F.col("old_value"))).cast(STORE_DECIMAL).alias("max_abs_change"),
+        F.min("date").alias("earliest_revised_date"),
+    )
+
+
 def clean_with_verdicts(payloads: DataFrame) -> DataFrame:
     """One pass over the documents giving both verdicts and clean values.
 

@@ -113,3 +113,8 @@ def normalize_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payload_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Values each new document revised relative to the previous accepted one."""
     return documents.revisions(_payloads(spark, tables_dir))
+
+
+def series_revision_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per new document: how many values it revised, by how much at most, and how far back."""
+    return documents.revision_summary(_payloads(spark, tables_dir))
