@@ -38,8 +38,12 @@ def spread_documents(payloads: DataFrame) -> DataFrame:
     scan itself, where counting partitions only lists files."""
     if payloads.isStreaming:
         return payloads
-    target = payloads.sparkSession.sparkContext.defaultParallelism
-    if payloads.rdd.getNumPartitions() >= target:
+    try:
+        target = payloads.sparkSession.sparkContext.defaultParallelism
+        partitions = payloads.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as is
+        return payloads
+    if partitions >= target:
         return payloads
     return payloads.repartition(2 * target, *DOCUMENT_KEY)
 
