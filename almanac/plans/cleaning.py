@@ -12,7 +12,7 @@ from almanac.sources import catalog as catalog_source_mod
 from almanac.sources import landing
 from almanac.sources.tables import read_table
 
-# The nightly run's reference time and the reuse window for landed documents.
+# The nightly run's point in time and the reuse window for landed documents.
 AS_OF = dt.datetime(2027, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 TTL_SECONDS = landing.DEFAULT_TTL_SECONDS
 
