@@ -86,3 +86,10 @@ def test_fact_scan_reads_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<date:date,indicator_id:bigint>" in text
     text = plan_text(cleaning.payload_freshness(spark, sf001))
     assert "ReadSchema: struct<landing_key:string,fetched_at:timestamp>" in text
+
+
+def test_views_broadcast_the_dimension_by_size(spark, sf001):
+    text = plan_text(READ_ONLY_JOBS["view_monthly_absolute"](spark, sf001))
+    assert "BroadcastHashJoin" in text and "BroadcastExchange" in text
+    # The dimension side is the one broadcast: its scan feeds the exchange.
+    assert re.search(r"BroadcastExchange[\s\S]*indicators", text)
