@@ -5,8 +5,9 @@ key and fetch time; landing the same document twice adds nothing, and logged
 rows are never rewritten. Readers take the newest document per key.
 
 To find the newest document, only the two small key columns are scanned and
-aggregated; bodies are fetched afterwards by a join on (key, fetch time), so
-multi-megabyte bodies never go through an aggregate.
+aggregated; bodies are fetched afterwards by a semi-join on (key, fetch time),
+so only the chosen documents' bodies move, and only their copies are
+deduplicated.
 """
 
 from __future__ import annotations
