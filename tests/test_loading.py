@@ -191,3 +191,13 @@ def test_catalog_name_conflicts(spark, data_root, sf):
     got = spark_rows(loading.catalog_name_conflicts(spark, tables))
     got_rows = sorted((r.indicator_name, r.series, list(r.symbols), r.catalog_rows) for r in got.itertuples())
     assert got_rows == sorted(rows) and rows
+
+
+def test_change_summary_after_ingest_shows_only_unchanged(spark, tables):
+    store = SeriesStore(spark, new_work_folder(spark, "summary-after")).create()
+    store.replace_indicators(read_table(spark, tables, "indicators"))
+    store.load_observations(read_table(spark, tables, "observations"))
+    catalog, payloads = read_table(spark, tables, "series_catalog"), read_table(spark, tables, "payloads")
+    ingest.run_ingest(spark, store, catalog, payloads).collect()
+    summary = ingest.change_summary(catalog, payloads, store.indicators(), store.observations()).collect()
+    assert summary and all(r.inserted == 0 and r.updated == 0 and r.unchanged > 0 for r in summary)
