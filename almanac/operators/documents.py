@@ -388,15 +388,21 @@ def revision_summary(payloads: DataFrame) -> DataFrame:
     )
 
 
-def clean_with_verdicts(payloads: DataFrame) -> DataFrame:
+def clean_with_verdicts(payloads: DataFrame, order: str = "payload") -> DataFrame:
     """One pass over the documents giving both verdicts and clean values.
 
     Rows: ``landing_key, fetched_at, reason, date, value``. An accepted
     document gives one row per date; a rejected or empty document gives one
     row with null date and value, so every document appears with its reason.
-    Copies are removed."""
-    parsed = _payload_ordered_records(parse_documents(payloads))
-    records = F.when(F.col("reason").isNull(), F.col("records_by_payload"))
+    Copies are removed. ``order`` chooses the fill order as in
+    :func:`clean_records`."""
+    if order not in ("payload", "date"):
+        raise ValueError("order must be 'payload' or 'date'")
+    if order == "payload":
+        parsed = _payload_ordered_records(parse_documents(payloads)).withColumnRenamed("records_by_payload", "_records")
+    else:
+        parsed = _date_ordered_records(parse_documents(payloads)).withColumnRenamed("records_by_date", "_records")
+    records = F.when(F.col("reason").isNull(), F.col("_records"))
     return (
         parsed.select(*DOCUMENT_KEY, "reason", F.explode_outer(records).alias("_r"))
         .select(

@@ -71,7 +71,7 @@ def documents(payloads):
     return B.distinct_documents([(r["landing_key"], r["body"], r["fetched_at"]) for r in payloads])
 
 
-def ingest(catalog, payloads, indicators, observations, as_of=AS_OF, ttl=TTL):
+def ingest(catalog, payloads, indicators, observations, as_of=AS_OF, ttl=TTL, order="payload"):
     """Returns (report rows, observations dict, dimension)."""
     dim = upsert_indicators(catalog, indicators)
     names = ids_by_name(dim)
@@ -101,7 +101,7 @@ def ingest(catalog, payloads, indicators, observations, as_of=AS_OF, ttl=TTL):
             out[3] = "ambiguous_name"
             report.append(tuple(out))
             continue
-        values = B.clean(doc)
+        values = B.clean(doc, order)
         if not values:
             out[2] = "empty"
         else:

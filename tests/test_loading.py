@@ -201,3 +201,16 @@ def test_change_summary_after_ingest_shows_only_unchanged(spark, tables):
     ingest.run_ingest(spark, store, catalog, payloads).collect()
     summary = ingest.change_summary(catalog, payloads, store.indicators(), store.observations()).collect()
     assert summary and all(r.inserted == 0 and r.updated == 0 and r.unchanged > 0 for r in summary)
+
+
+def test_ingest_in_date_order(spark, tables):
+    catalog, payloads = L.read(tables, "series_catalog"), L.read(tables, "payloads")
+    report, obs, _ = L.ingest(catalog, payloads, L.read(tables, "indicators"), L.read(tables, "observations"), order="date")
+    store = SeriesStore(spark, new_work_folder(spark, "ingest-date-order")).create()
+    store.replace_indicators(read_table(spark, tables, "indicators"))
+    store.load_observations(read_table(spark, tables, "observations"))
+    got = spark_rows(
+        ingest.run_ingest(spark, store, read_table(spark, tables, "series_catalog"), read_table(spark, tables, "payloads"), order="date")
+    )
+    assert_same_rows(got, frame(report, ["catalog_pos", "indicator_name", "status", "reason", "rows_loaded"]))
+    assert_same_rows(spark_rows(store.observations()), frame(L.as_rows(obs), OBS_COLS))
