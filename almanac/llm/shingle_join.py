@@ -1,22 +1,16 @@
 """Similarity join of documents on their sets of word shingles.
 
-Two documents link when the Jaccard similarity of their sets is at least the
-threshold. The steps:
-
-1. One scan gives each document's set size, a fingerprint of the set, and 32
-   band keys of three min-hashes each. Equal sets are joined by fingerprint.
-2. Documents that share a band key form a family, the candidates for links. Two
-   documents at similarity 0.8 share no key with a probability of about 1e-10.
-3. A family's texts are dealt to tiles of bounded size. In a tile, documents are
-   banded by set size, so that only sizes that allow the threshold meet. Hashed
-   bitmaps bound the overlap of two sets from above by counting bits; only pairs
-   that pass are intersected exactly, as sorted arrays.
-4. Links give connected components. In a tile, pairs already connected are
-   skipped, so a group of a thousand copies costs a thousand comparisons.
-
-A family too large for one tile first spreads over several, each with the same few
-anchor documents, which connects the bulk of it. Only documents left outside its
-main component then meet the other tiles.
+Two documents link when the Jaccard similarity of their sets is at least the threshold.
+
+1. One scan gives each document's set size, a fingerprint of the set, and 32 band keys of
+   three min-hashes each. Equal sets link by fingerprint, and only one of each goes on.
+2. Documents that share a band key are dealt to common tiles. Two documents at similarity
+   0.8 share no key with a probability of about 1e-10.
+3. In a tile, documents are banded by set size, so that only sizes that allow the threshold
+   meet. Hashed bitmaps bound the overlap of two sets from above by counting bits; only pairs
+   that pass are intersected exactly, as sorted arrays. Pairs already connected are skipped,
+   so a group of a thousand copies costs a thousand comparisons.
+4. The links give connected components.
 """
 
 from __future__ import annotations
@@ -29,27 +23,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.llm.components import connected_components
+from almanac.llm.near_groups import TILE_BYTES, band_keys, similar_pairs
 from almanac.llm.shingles import mix, shingle_sets
 from almanac.llm.tables import read, written
 
 BANDS, ROWS = 32, 3
-TILE_BYTES = 8 << 20
-SIZE_BAND = 1.3
 
 _MULTIPLIERS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 _FEATURES = "doc_id long, n_bytes long, n_shingles long, set_hash binary, keys array<long>"
-_LINKS = "a long, b long"
 
 
-def _band_keys(shingles: np.ndarray) -> np.ndarray:
+def _min_hashes(shingles: np.ndarray) -> np.ndarray:
     lows = np.full(BANDS * ROWS, np.iinfo(np.uint64).max, dtype=np.uint64)
     for at in range(0, len(shingles), 4096):
         part = shingles[None, at : at + 4096] * _MULTIPLIERS[:, None]
         np.minimum(lows, part.min(axis=1), out=lows)
-    keys = np.arange(BANDS, dtype=np.uint64)
-    for row in lows.reshape(ROWS, BANDS):
-        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + row)
-    return keys.view(np.int64)
+    return lows
 
 
 def _features(size: int):
@@ -60,7 +49,7 @@ def _features(size: int):
                 counts.append(len(shingles))
                 sums = (shingles.sum(), mix(shingles ^ np.uint64(len(shingles))).sum())
                 prints.append(np.array(sums, dtype=np.uint64).tobytes())
-                keys.append(_band_keys(shingles) if len(shingles) else None)
+                keys.append(band_keys(_min_hashes(shingles)[None], BANDS)[0] if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
@@ -75,81 +64,6 @@ def _features(size: int):
     return scan
 
 
-def _bitmaps(sets: list[np.ndarray], words: int) -> np.ndarray:
-    """One row of ``words`` 64-bit words per set, with a bit for each element's hash."""
-    rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    bits = np.concatenate(sets) % np.uint64(words * 64)
-    flags = np.zeros((len(sets), words * 64), dtype=np.uint8)
-    flags[rows, bits.astype(np.int64)] = 1
-    return np.packbits(flags, axis=1).view(np.uint64)
-
-
-def similar_links(sets: list[np.ndarray], threshold: int, seeds: np.ndarray | None = None) -> list[tuple[int, int]]:
-    """Links (i, j) between sorted sets with Jaccard similarity of ``threshold``
-    percent or more: enough of them to connect whatever such links connect.
-
-    With ``seeds`` (a flag per set), only pairs with a seed in them count.
-    """
-    sizes = np.array([len(s) for s in sets])
-    order = np.argsort(sizes, kind="stable")
-    order = order[sizes[order] > 0]
-    group = np.arange(len(sets))
-    band = np.zeros(len(sets), dtype=np.int64)
-    band[order] = np.floor(np.log(sizes[order]) / np.log(max(SIZE_BAND, 100 / threshold)))
-    links = []
-    for b in np.unique(band[order]).tolist():
-        # A partner is at most 100 / threshold times as large, so in this band or the next.
-        tile = order[(band[order] == b) | (band[order] == b + 1)]
-        step = max(1, (64 << 20) // max(64, int(sizes[tile].max()) * 2))
-        words = int(sizes[tile].max()) * 2 // 64 + 1
-        maps = np.concatenate([_bitmaps([sets[i] for i in tile[k : k + step]], words) for k in range(0, len(tile), step)])
-        for at in range(int((band[tile] == b).sum())):
-            i, later = tile[at], tile[at + 1 :]
-            open_ = group[later] != group[i]
-            open_ &= sizes[i] * 100 >= threshold * sizes[later]
-            if seeds is not None:
-                open_ &= seeds[later] | seeds[i]
-            rest = np.flatnonzero(open_) + at + 1
-            if not len(rest):
-                continue
-            both = sizes[i] + sizes[tile[rest]]
-            only_i = np.bitwise_count(maps[at] & ~maps[rest]).sum(axis=1, dtype=np.int64)
-            only_j = np.bitwise_count(maps[rest] & ~maps[at]).sum(axis=1, dtype=np.int64)
-            most = np.minimum(sizes[i] - only_i, sizes[tile[rest]] - only_j)
-            for j in tile[rest[(100 + threshold) * most >= threshold * both]].tolist():
-                if group[i] == group[j]:
-                    continue
-                shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                if 100 * shared >= threshold * (sizes[i] + sizes[j] - shared):
-                    links.append((int(i), j))
-                    group[group == group[j]] = group[i]
-    return links
-
-
-def _tile_links(size: int, threshold: int):
-    def link(table: pa.Table) -> pa.Table:
-        ids = table.column("doc_id").to_pylist()
-        sets = list(shingle_sets(table.column("text"), size))
-        seeds = table.column("seed").to_numpy() if "seed" in table.column_names else None
-        links = similar_links(sets, threshold, seeds)
-        return pa.table(
-            {
-                "a": pa.array([ids[i] for i, _ in links], pa.int64()),
-                "b": pa.array([ids[j] for _, j in links], pa.int64()),
-            }
-        )
-
-    return link
-
-
-def _families(firsts: DataFrame) -> DataFrame:
-    """(doc_id, family) of the documents that share a band key with another."""
-    keyed = firsts.select("doc_id", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    links = keyed.join(shared.select("key", "a"), "key").select("a", F.col("doc_id").alias("b")).where("a < b")
-    return connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
-
-
 def similar_document_groups(
     docs: DataFrame, *, size: int = 5, threshold: int = 80, tile_bytes: int = TILE_BYTES
 ) -> DataFrame:
@@ -172,44 +86,17 @@ def similar_document_groups(
         "shingles",
     )
     known = features.where("doc_id is not null and n_shingles > 0")
-    # Equal sets link at once; only the first document of each goes on.
     equal = known.groupBy("n_shingles", "set_hash").agg(F.min("doc_id").alias("a"))
-    firsts = known.join(equal.select("set_hash", "n_shingles", F.col("a").alias("doc_id")), ["n_shingles", "set_hash", "doc_id"])
     same = known.join(equal, ["n_shingles", "set_hash"]).where("a < doc_id").select("a", F.col("doc_id").alias("b"))
-
-    members = written(_families(firsts).join(known.groupBy("doc_id").agg(F.max("n_bytes").alias("n_bytes")), "doc_id"), "families")
-    families = members.groupBy("family").agg(
-        F.ceil(F.sum("n_bytes") / tile_bytes).alias("tiles"),
-        F.array(F.min("doc_id"), F.max("doc_id"), F.min_by("doc_id", F.xxhash64("doc_id")), F.max_by("doc_id", F.xxhash64("doc_id"))).alias("anchors"),
-    )
-    tile = F.pmod(F.xxhash64("doc_id"), F.greatest("tiles", F.lit(1)))
-    dealt = members.join(families, "family").select(
-        "doc_id",
-        "family",
-        "tiles",
-        tile.alias("home"),
-        F.explode(F.when(F.array_contains("anchors", F.col("doc_id")), F.sequence(F.lit(0), F.greatest("tiles", F.lit(1)) - 1)).otherwise(F.array(tile))).alias("tile"),
+    # One row for each set, and for each doc_id: rows that repeat an id are one item with all their keys.
+    firsts = known.join(equal.withColumnRenamed("a", "doc_id"), ["n_shingles", "set_hash", "doc_id"])
+    items = firsts.groupBy(F.col("doc_id").alias("id")).agg(
+        F.sum("n_bytes").alias("n_bytes"), F.flatten(F.collect_set("keys")).alias("keys")
     )
-    links = written(
-        docs.join(dealt, "doc_id").select("family", "tile", "doc_id", "text").groupBy("family", "tile").applyInArrow(_tile_links(size, threshold), _LINKS),
-        "links",
+    texts = docs.withColumnRenamed("doc_id", "id")
+    links = similar_pairs(
+        items, lambda ids: texts.join(ids, "id"), lambda t: shingle_sets(t, size), threshold, tile_bytes
     )
-
-    # Families of several tiles: what is outside the main component meets every tile.
-    wide = dealt.where("tiles > 1 and tile = home").drop("tile")
-    if not wide.isEmpty():
-        parts = connected_components(links.unionByName(same)).withColumnRenamed("node", "doc_id")
-        placed = wide.join(parts, "doc_id", "left").select("doc_id", "family", "home", "tiles", F.coalesce("component", "doc_id").alias("part"))
-        main = placed.groupBy("family", "part").count().groupBy("family").agg(F.max_by("part", F.struct("count", "part")).alias("main"))
-        placed = placed.join(main, "family").join(members.select("doc_id", "n_bytes"), "doc_id").withColumn("seed", F.expr("part != main"))
-        outside = placed.where("seed").groupBy("family").agg(F.ceil(F.sum("n_bytes") / tile_bytes).alias("outer"))
-        placed = placed.join(outside, "family").withColumn("row", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest("outer", F.lit(1))))
-        every = placed.withColumn("row", F.explode(F.sequence(F.lit(0), F.greatest("outer", F.lit(1)) - 1))).withColumn("seed", F.lit(False))
-        seeds = placed.where("seed").withColumn("home", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        meet = every.unionByName(seeds).groupBy("family", "home", "row", "doc_id").agg(F.max("seed").alias("seed"))
-        across = docs.join(meet, "doc_id").select("family", "home", "row", "doc_id", "seed", "text")
-        links = links.unionByName(across.groupBy("family", "home", "row").applyInArrow(_tile_links(size, threshold), _LINKS))
-
     groups = connected_components(links.unionByName(same)).withColumnRenamed("node", "doc_id")
     return features.join(groups, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")

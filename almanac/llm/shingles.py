@@ -61,12 +61,15 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(hash of every word, index of each document's first word and the end)."""
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = _IS_SPACE
+) -> tuple[np.ndarray, np.ndarray]:
+    """(hash of every word, index of each document's first word and the end).
+    ``gaps`` says for each byte whether it separates words."""
     if not len(data):
         return np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
     lower = _LOWER[data]
-    inside = ~_IS_SPACE[lower]
+    inside = ~gaps[lower]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]

@@ -6,7 +6,8 @@ import re
 import numpy as np
 import pyarrow as pa
 
-from almanac.llm.shingle_join import similar_document_groups, similar_links
+from almanac.llm.near_groups import similar_links
+from almanac.llm.shingle_join import similar_document_groups
 from almanac.llm.shingles import shingle_sets
 
 
