@@ -61,6 +61,14 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.
         first = last
 
 
+def span_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the bytes of each span, with A-Z as a-z."""
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE[_LOWER[data]] * powers(_BASE, len(data)), out=sums[1:])
+    inverse = powers(pow(_BASE, -1, 1 << 64), len(data) + 1)
+    return mix((sums[end] - sums[begin]) * inverse[begin])
+
+
 def word_hashes(
     data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = _IS_SPACE
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -68,8 +76,7 @@ def word_hashes(
     ``gaps`` says for each byte whether it separates words."""
     if not len(data):
         return np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
-    lower = _LOWER[data]
-    inside = ~gaps[lower]
+    inside = ~gaps[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
@@ -77,10 +84,7 @@ def word_hashes(
     begins[edges] = inside[edges]
     ends[edges - 1] = inside[edges - 1]
     begin, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE[lower] * powers(_BASE, len(data)), out=sums[1:])
-    inverse = powers(pow(_BASE, -1, 1 << 64), len(data))
-    return mix((sums[end] - sums[begin]) * inverse[begin]), np.searchsorted(begin, offsets)
+    return span_hashes(data, begin, end), np.searchsorted(begin, offsets)
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
