@@ -12,6 +12,7 @@ number depends on the queries and tasks, not on how the scores are spread.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -40,14 +41,15 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 class _Queries:
-    """A block of queries: ids, vectors, and for each the range [low, low + BINS * width) that holds
-    its k-th score, with the number of scores above that range."""
+    """A block of queries: ids, vectors, and for each the range [low, high) that holds its k-th
+    score, cut into bins of a width, with the number of scores above that range."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, longest: float, k: int):
         self.ids, self.vectors, self.k = ids, vectors, k
         reach = np.floor(np.linalg.norm(vectors, axis=1) * longest) + 1
         self.low = -reach.astype(np.int64)
         self.width = np.maximum(1, -(-(2 * reach.astype(np.int64) + 1) // BINS))
+        self.high = self.low + BINS * self.width
         self.above = np.zeros(len(ids), dtype=np.int64)
         self.exact = False
 
@@ -68,6 +70,7 @@ class _Queries:
         rows = np.arange(len(step))
         self.above = down[rows, step] - counts[rows, BINS - 1 - step]
         self.low += (BINS - 1 - step) * self.width
+        self.high = np.minimum(self.high, self.low + self.width)
         self.exact = bool((self.width == 1).all())
         self.width = np.maximum(1, -(-self.width // BINS))
 
@@ -78,7 +81,7 @@ def _histogram(shared):
         counts = np.zeros((len(q.ids), BINS), dtype=np.int64)
         for _, scores in q.scores(batches):
             bins = (scores - q.low[:, None]) // q.width[:, None]
-            row, column = np.nonzero((scores >= q.low[:, None]) & (bins < BINS))
+            row, column = np.nonzero((scores >= q.low[:, None]) & (scores < q.high[:, None]))
             np.add(counts, np.bincount(row * BINS + bins[row, column], minlength=counts.size).reshape(counts.shape), out=counts)
         at = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts.ravel()[at])], names=["bin", "n"])
@@ -86,22 +89,26 @@ def _histogram(shared):
     return count
 
 
+def _smallest(row: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` smallest ids of each row."""
+    order = np.lexsort((ids, row))
+    row, ids = row[order], ids[order]
+    kept = np.arange(len(row)) - np.searchsorted(row, row) < k
+    return row[kept], ids[kept]
+
+
 def _winners(shared):
     """Rows above each query's k-th score and, of those that equal it, the smallest ids of this task."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         q = shared.value
-        level = {}
+        level = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
         for ids, scores in q.scores(batches):
             row, column = np.nonzero(scores > q.low[:, None])
             yield _rows(q.ids[row], ids[column], scores[row, column])
-            for r, i in zip(*(x.tolist() for x in np.nonzero(scores == q.low[:, None])), strict=True):
-                level.setdefault(r, []).append(int(ids[i]))
-            for r, found in level.items():
-                if len(found) > 4 * q.k:
-                    level[r] = sorted(found)[: q.k]
-        row = [r for r, found in level.items() for _ in found[: len(found)]]
-        yield _rows(q.ids[row], np.array([i for found in level.values() for i in found], dtype=np.int64), q.low[row])
+            row, column = np.nonzero(scores == q.low[:, None])
+            level = _smallest(np.append(level[0], row), np.append(level[1], ids[column]), q.k)
+        yield _rows(q.ids[level[0]], level[1], q.low[level[0]])
 
     return keep
 
@@ -115,16 +122,17 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     are fewer; ties go to the smaller vec_id.
 
     Both tables have vec_id and v, whole numbers of one length, as ``whole_vectors`` gives them;
-    a query never matches a row with its own id. Rows that repeat a vec_id each count, and so do
-    repeated queries. Without queries or other rows there is no match.
+    a query never matches a row with its own id. Scores are exact below 2**53. Rows that repeat a
+    vec_id each count as candidates; a query that repeats is asked once. Without queries or other
+    rows there is no match.
     """
     spark = vectors.sparkSession
     # The longest vector bounds every score.
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
     longest = vectors.agg(F.max(norm)).first()[0] or 0.0
     found = spark.createDataFrame([], "query_id long, vec_id long, score long")
-    rows = queries.select("vec_id", "v").toLocalIterator()
-    while block := [row for row, _ in zip(rows, range(QUERY_BLOCK), strict=False)]:
+    rows = queries.select("vec_id", "v").dropDuplicates(["vec_id"]).toLocalIterator()
+    while block := list(islice(rows, QUERY_BLOCK)):
         ids = np.array([r.vec_id for r in block], dtype=np.int64)
         q = _Queries(ids, np.array([r.v for r in block], dtype=np.float64), longest, k)
         while not q.exact:
