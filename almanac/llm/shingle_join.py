@@ -94,8 +94,9 @@ def similar_document_groups(
         F.sum("n_bytes").alias("n_bytes"), F.flatten(F.collect_set("keys")).alias("keys")
     )
     texts = docs.withColumnRenamed("doc_id", "id")
+    # Candidates are a share of all documents, so texts are always dealt by id, at any size.
     links = similar_pairs(
-        items, lambda ids: texts.join(ids, "id"), lambda t: shingle_sets(t, size), threshold, tile_bytes
+        items, lambda ids: texts.join(ids.hint("merge"), "id"), lambda t: shingle_sets(t, size), threshold, tile_bytes
     )
     groups = connected_components(links.unionByName(same)).withColumnRenamed("node", "doc_id")
     return features.join(groups, "doc_id", "left").select(
