@@ -11,7 +11,7 @@ INTERVALS = ("daily", "monthly", "quarterly", "yearly")
 
 _TRUNC_UNIT = {"monthly": "month", "quarterly": "quarter", "yearly": "year"}
 # Exactly four-digit year (0001 or later), two-digit month and day, nothing else.
-_ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def iso_date(text: Column) -> Column:

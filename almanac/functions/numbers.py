@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 STORE_DECIMAL = T.DecimalType(15, 4)
 OVERFLOW_LIMIT = 10**11
 
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_INFINITY_TEXT = r"^(?i)[+-]?(inf|infinity)$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_INFINITY_TEXT = r"^(?i)[+-]?(inf|infinity)\z"
 
 
 def parse_number(text: Column) -> Column:

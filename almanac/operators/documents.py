@@ -11,8 +11,7 @@ All per-document work (validation, forward fill in array order, dropping
 leading missing values, keeping the last record of a repeated date) is done
 with array expressions on the document's own row, so cleaning needs no shuffle
 and a large series is never spread over a window. Copies of a document (rows
-equal in key and fetch time) produce identical output rows, which callers
-remove with ``distinct()`` on the small output, not on the bodies.
+equal in key and fetch time) are dropped before parsing, so records need no shuffle.
 
 Rejection reasons, in the order they are checked (the first failing wins):
 
@@ -32,7 +31,7 @@ from pyspark.sql import functions as F
 from almanac.functions.dates import iso_date, is_iso_date
 from almanac.functions.numbers import STORE_DECIMAL, is_infinite, is_overflow, parse_number
 from almanac.operators.evaluation import evaluate_once
-from almanac.session import checkpoint_root
+from almanac.sources.landing import distinct_documents
 
 FRED_PREFIX = "fred/"
 ALPHA_VANTAGE_PREFIX = "alpha_vantage/"
@@ -40,11 +39,11 @@ REASONS = ("unknown_source", "malformed_json", "missing_root", "missing_field",
 DOCUMENT_KEY = ["landing_key", "fetched_at"]
 
 _RECORDS = "array<map<string,string>>"
-_DOCUMENT_SCHEMA = f"struct<observations: {_RECORDS}, data: {_RECORDS}, _corrupt_record: string>"
+_STRING_OR_NUMBER = r'("(?:[^"\\]++|\\.)*+")|(-?[0-9][0-9.eE+-]*+)'
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
     "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
 }
 
 
@@ -55,7 +54,14 @@ def provider(landing_key: Column) -> Column:
     )
 
 
-def parse_documents(payloads: DataFrame) -> DataFrame:
+def _numbers_as_text(body: str) -> Column:
+    """JSON with every number quoted, so that it keeps its own text. Strings are matched
+    whole and left alone; control characters, which JSON does not allow, mark the places."""
+    marked = F.regexp_replace(body, _STRING_OR_NUMBER, "$1\u0001$2\u0001")
+    return F.replace(F.replace(marked, F.lit("\u0001\u0001"), F.lit("")), F.lit("\u0001"), F.lit('"'))
+
+
+def parse_documents(payloads: DataFrame, literal_numbers: bool = False) -> DataFrame:
     """Parse each document and add its per-document verdict columns.
 
     Output columns: ``landing_key``, ``fetched_at``, ``provider``,
@@ -63,17 +69,24 @@ def parse_documents(payloads: DataFrame) -> DataFrame:
     values, null when none), ``read_field`` (field read for values: ``value``,
     or ``price`` for commodity documents without ``value``), ``record_count``,
     ``raw_dates``, ``raw_values``, ``numbers`` (parsed doubles) and ``reason``
-    (null when the document is accepted). The body is parsed once and dropped."""
-    doc = F.from_json(F.col("body"), _DOCUMENT_SCHEMA, _JSON_OPTIONS)
-    parsed = payloads.select(*DOCUMENT_KEY, "body", provider(F.col("landing_key")).alias("provider"), doc.alias("_doc"))
-    corrupt = F.col("_doc").isNull() | F.col("_doc._corrupt_record").isNotNull()
-    # A body the struct reader rejects may still be valid JSON of another shape
-    # (for instance a bare array); only then is the body parsed a second time.
-    is_json = F.when(corrupt, F.get_json_object(F.col("body"), "$").isNotNull()).otherwise(F.lit(True))
-    records = F.when(F.col("provider") == "fred", F.col("_doc.observations")).when(
-        F.col("provider") == "alpha_vantage", F.col("_doc.data")
+    (null when the document is accepted). Copies of a document count once. With
+    ``literal_numbers``, JSON numbers keep their own text in ``raw_values``."""
+    body = F.concat(F.lit("["), _numbers_as_text("body") if literal_numbers else F.col("body"), F.lit("]"))
+    docs = distinct_documents(payloads.select(*DOCUMENT_KEY, "body"))
+    parsed = docs.select(*DOCUMENT_KEY, body.alias("_list"), provider(F.col("landing_key")).alias("provider"))
+
+    def array_of(source: str, field: str) -> Column:
+        # Read as the only element of a list, a body with anything after its end is malformed.
+        found = F.from_json("_list", f"array<struct<{field}: {_RECORDS}>>", _JSON_OPTIONS)
+        return F.when((F.col("provider") == source) & (F.size(found) == 1), F.get(found, F.lit(0))[field])
+
+    parsed = evaluate_once(
+        parsed.withColumn("_records", F.coalesce(array_of("fred", "observations"), array_of("alpha_vantage", "data")))
     )
-    records = F.when(~corrupt, records)
+    records = F.col("_records")
+    # Only a body without its records is parsed again, to tell what is wrong with it.
+    any_json = F.size(F.from_json("_list", "array<string>", _JSON_OPTIONS)) == 1
+    is_json = records.isNotNull() | F.coalesce(any_json, F.lit(False))
     has_value = F.exists(records, lambda r: F.map_contains_key(r, "value"))
     has_price = F.exists(records, lambda r: F.map_contains_key(r, "price"))
     commodity = F.col("provider") == "alpha_vantage"
@@ -228,8 +241,7 @@ def clean_records(payloads: DataFrame, order: str = "payload") -> DataFrame:
     ``order='payload'`` fills gaps in array order, as providers list records
     (commodity documents list newest first, so a gap takes the later day's
     value). ``order='date'`` sorts by date first, so no value comes from a
-    later day. Copies of a document give identical rows; this function does
-    not remove them (consumers that aggregate by date absorb them)."""
+    later day. Copies of a document count once."""
     if order not in ("payload", "date"):
         raise ValueError("order must be 'payload' or 'date'")
     accepted = parse_documents(payloads).where(F.col("reason").isNull())
@@ -240,14 +252,14 @@ def clean_records(payloads: DataFrame, order: str = "payload") -> DataFrame:
 
 def normalize_payloads(payloads: DataFrame, order: str = "payload") -> DataFrame:
     """:func:`clean_records` with copies of a document counted once."""
-    return clean_records(payloads, order).distinct()
+    return clean_records(payloads, order)
 
 
 def document_verdicts(payloads: DataFrame) -> DataFrame:
     """One row per distinct document: key, fetch time, reason (null when
     accepted) and the record array length (null without an array)."""
     parsed = parse_documents(payloads)
-    return parsed.select(*DOCUMENT_KEY, "reason", F.col("record_count").alias("records")).distinct()
+    return parsed.select(*DOCUMENT_KEY, "reason", F.col("record_count").alias("records"))
 
 
 def reason_counts(payloads: DataFrame) -> DataFrame:
@@ -258,25 +270,24 @@ def reason_counts(payloads: DataFrame) -> DataFrame:
     )
 
 
-def _with_array(payloads: DataFrame) -> DataFrame:
-    return parse_documents(payloads).where(F.col("has_array"))
+def _with_array(payloads: DataFrame, literal_numbers: bool = False) -> DataFrame:
+    return parse_documents(payloads, literal_numbers).where(F.col("has_array"))
 
 
 def unnest(payloads: DataFrame) -> DataFrame:
     """One row per record of every document holding its array: position,
     date text and value text, kept exactly."""
-    docs = _with_array(payloads)
+    docs = _with_array(payloads, literal_numbers=True)
     pairs = F.arrays_zip(F.col("raw_dates").alias("raw_date"), F.col("raw_values").alias("raw_value"))
     return (
         docs.select(*DOCUMENT_KEY, F.posexplode(pairs).alias("pos", "_r"))
         .select(*DOCUMENT_KEY, F.col("pos").cast("int"), F.col("_r.raw_date").alias("raw_date"), F.col("_r.raw_value").alias("raw_value"))
-        .distinct()
     )
 
 
 def value_fields(payloads: DataFrame) -> DataFrame:
     """The value field chosen per document holding its array."""
-    return _with_array(payloads).select(*DOCUMENT_KEY, "value_field").distinct()
+    return _with_array(payloads).select(*DOCUMENT_KEY, "value_field")
 
 
 def bad_dates(payloads: DataFrame) -> DataFrame:
@@ -289,7 +300,6 @@ def bad_dates(payloads: DataFrame) -> DataFrame:
     return (
         docs.select(*DOCUMENT_KEY, F.inline(flagged))
         .select(*DOCUMENT_KEY, F.col("pos").cast("int"), "raw_date")
-        .distinct()
     )
 
 
@@ -302,7 +312,7 @@ def number_counts(payloads: DataFrame) -> DataFrame:
         F.col("record_count").alias("records"),
         F.size(F.filter("numbers", lambda x: x.isNull())).cast("long").alias("null_values"),
         F.size(F.filter("numbers", is_infinite)).cast("long").alias("infinite_values"),
-    ).distinct()
+    )
 
 
 def filled_values(payloads: DataFrame) -> DataFrame:
@@ -312,7 +322,6 @@ def filled_values(payloads: DataFrame) -> DataFrame:
     return (
         docs.select(*DOCUMENT_KEY, F.posexplode("filled").alias("pos", "filled_value"))
         .select(*DOCUMENT_KEY, F.col("pos").cast("int"), "filled_value")
-        .distinct()
     )
 
 
@@ -324,7 +333,7 @@ def leading_drops(payloads: DataFrame) -> DataFrame:
         *DOCUMENT_KEY,
         F.col("dropped").alias("dropped"),
         (F.col("record_count") - F.col("dropped")).alias("kept"),
-    ).distinct()
+    )
 
 
 def previews(payloads: DataFrame, rows: int = 5) -> DataFrame:
@@ -339,7 +348,6 @@ def previews(payloads: DataFrame, rows: int = 5) -> DataFrame:
             F.col("_r.date").alias("date"),
             F.col("_r.value").cast(STORE_DECIMAL).alias("value"),
         )
-        .distinct()
     )
 
 
@@ -348,31 +356,19 @@ def revisions(payloads: DataFrame) -> DataFrame:
     document of the same key: ``landing_key, fetched_at, date, old_value,
     new_value`` for dates present in both with different cleaned values.
 
-    Documents are parsed once: ``explode_outer`` keeps an accepted document
-    with no values as one null row, so it still takes its place in the chain
-    of documents, and the cleaned rows are checkpointed so the document list
-    and the values read them instead of parsing again."""
-    checkpoint_root(payloads.sparkSession)
+    Accepted documents of a key are numbered by fetch time. A value counts as a revision when
+    the document that last held its date is the one directly before."""
     accepted = _payload_ordered_records(parse_documents(payloads).where(F.col("reason").isNull()))
-    rows = (
-        accepted.select(*DOCUMENT_KEY, F.explode_outer("records_by_payload").alias("_r"))
-        .select(*DOCUMENT_KEY, F.col("_r.date").alias("date"), F.col("_r.value").cast(STORE_DECIMAL).alias("value"))
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    docs = rows.select(*DOCUMENT_KEY).distinct()
-    # One row per document; a key has one document per fetch, so this window is small.
-    nexts = docs.withColumn(
-        "_next", F.lead("fetched_at").over(Window.partitionBy("landing_key").orderBy("fetched_at"))
-    ).where(F.col("_next").isNotNull())
-    values = rows.where(F.col("date").isNotNull())
-    old = values.join(nexts, DOCUMENT_KEY, "inner").select(
-        "landing_key", F.col("_next").alias("fetched_at"), "date", F.col("value").alias("old_value")
+    order = Window.partitionBy("landing_key").orderBy("fetched_at")
+    numbered = accepted.select(*DOCUMENT_KEY, "records_by_payload", F.row_number().over(order).alias("_n"))
+    rows = numbered.select(*DOCUMENT_KEY, "_n", F.inline("records_by_payload")).select(
+        *DOCUMENT_KEY, "_n", "date", F.col("value").cast(STORE_DECIMAL).alias("new_value")
     )
-    new = values.select(*DOCUMENT_KEY, "date", F.col("value").alias("new_value"))
+    earlier = Window.partitionBy("landing_key", "date").orderBy("_n")
     return (
-        new.join(old, [*DOCUMENT_KEY, "date"], "inner")
-        .where(F.col("old_value") != F.col("new_value"))
+        rows.withColumn("old_value", F.lag("new_value").over(earlier))
+        .withColumn("_before", F.lag("_n").over(earlier))
+        .where((F.col("_before") == F.col("_n") - 1) & (F.col("old_value") != F.col("new_value")))
         .select(*DOCUMENT_KEY, "date", "old_value", "new_value")
     )
 
@@ -411,5 +407,4 @@ def clean_with_verdicts(payloads: DataFrame, order: str = "payload") -> DataFram
             F.col("_r.date").alias("date"),
             F.col("_r.value").cast(STORE_DECIMAL).alias("value"),
         )
-        .distinct()
     )

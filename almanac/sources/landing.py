@@ -26,32 +26,16 @@ DOCUMENT_KEY = ["landing_key", "fetched_at"]
 DEFAULT_TTL_SECONDS = 86_400
 
 
-def spread_documents(payloads: DataFrame) -> DataFrame:
-    """Spread a freshly scanned landing table over the cluster when the scan
-    gives too few partitions.
-
-    Documents are few and large (one series' history each), so a small
-    landing table can arrive as a single split and be parsed by one task.
-    Such a table is small by construction (fewer splits than the session's
-    parallelism), so redistributing it by key and fetch time is cheap; it also
-    keeps copies together and is deterministic on retry. A large table
-    already yields many splits and is returned unchanged. Call this on the
-    scan itself, where counting partitions only lists files."""
+def distinct_documents(payloads: DataFrame) -> DataFrame:
+    """One row per document, dealt over the session's shuffle partitions by key and fetch time.
+
+    Documents are few and large, one series' history each, so this is how parsing reaches
+    every core, whatever files the log is kept in. A stream is returned as it is: landing has
+    already dropped copies."""
     if payloads.isStreaming:
         return payloads
-    try:
-        target = payloads.sparkSession.sparkContext.defaultParallelism
-        partitions = payloads.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as is
-        return payloads
-    if partitions >= target:
-        return payloads
-    return payloads.repartition(2 * target, *DOCUMENT_KEY)
-
-
-def read_landing_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ``payloads`` table of ``tables_dir``, spread for parsing."""
-    return spread_documents(read_table(spark, tables_dir, "payloads"))
+    partitions = int(payloads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return payloads.repartition(partitions, *DOCUMENT_KEY).dropDuplicates(DOCUMENT_KEY)
 
 
 def latest_documents(payloads: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:

@@ -60,12 +60,31 @@ STAGED_OBSERVATIONS = T.StructType(
     ]
 )
 
+SAVED_CHARTS = T.StructType(
+    [
+        T.StructField("chart_id", T.LongType()),
+        T.StructField("start_date", T.DateType()),
+        T.StructField("end_date", T.DateType()),
+        T.StructField("transformation", T.StringType()),
+        T.StructField("resample_interval", T.StringType()),
+    ]
+)
+
+SAVED_CHART_SERIES = T.StructType(
+    [
+        T.StructField("chart_id", T.LongType()),
+        T.StructField("indicator_id", T.LongType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "series_catalog": SERIES_CATALOG,
     "payloads": PAYLOADS,
     "indicators": INDICATORS,
     "observations": OBSERVATIONS,
     "staged_observations": STAGED_OBSERVATIONS,
+    "saved_charts": SAVED_CHARTS,
+    "saved_chart_series": SAVED_CHART_SERIES,
 }
 
 

@@ -12,12 +12,16 @@ import math
 import re
 from decimal import ROUND_HALF_UP, Decimal
 
-DECIMAL_TEXT = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
-INFINITY_TEXT = re.compile(r"^[+-]?(inf|infinity)$", re.IGNORECASE)
-ISO = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+DECIMAL_TEXT = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
+INFINITY_TEXT = re.compile(r"[+-]?(inf|infinity)", re.IGNORECASE)
+ISO = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
 FOUR = Decimal("0.0001")
 
 
+def _not_json(text: str):
+    raise ValueError(f"{text} is not JSON")
+
+
 def provider(key: str):
     if key.startswith("fred/"):
         return "fred"
@@ -37,15 +41,15 @@ def as_text(v):
 def number(text):
     if text is None:
         return None
-    if DECIMAL_TEXT.match(text):
+    if DECIMAL_TEXT.fullmatch(text):
         return float(text)
-    if INFINITY_TEXT.match(text):
+    if INFINITY_TEXT.fullmatch(text):
         return float("-inf") if text.startswith("-") else float("inf")
     return None
 
 
 def iso(text):
-    if text is None or not ISO.match(text):
+    if text is None or not ISO.fullmatch(text):
         return None
     try:
         return dt.date(int(text[:4]), int(text[5:7]), int(text[8:10]))
@@ -72,7 +76,7 @@ def parse(key: str, body: str) -> dict:
         out["reason"] = "unknown_source"
         return out
     try:
-        doc = json.loads(body, parse_float=str, parse_int=str)
+        doc = json.loads(body, parse_float=str, parse_int=str, parse_constant=_not_json)
     except ValueError:
         out["reason"] = "malformed_json"
         return out

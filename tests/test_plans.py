@@ -97,11 +97,10 @@ def test_views_broadcast_the_dimension_by_size(spark, sf001):
 
 def test_ingest_reads_only_the_freshness_window(spark, sf001):
     from almanac.plans import ingest
-    from almanac.sources.landing import read_landing_table
     from almanac.sources.tables import read_table
 
     batch = ingest.clean_batch(
-        read_table(spark, sf001, "series_catalog"), read_landing_table(spark, sf001), ingest.AS_OF, 86_400
+        read_table(spark, sf001, "series_catalog"), read_table(spark, sf001, "payloads"), ingest.AS_OF, 86_400
     )
     pushed = re.findall(r"PushedFilters: \[(.*)\]", plan_text(batch))
     assert any("GreaterThan(fetched_at,2026-12-31 00:00:00.0)" in p and "LessThanOrEqual(fetched_at" in p for p in pushed)
