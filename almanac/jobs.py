@@ -1,83 +1,27 @@
-"""Every job by name, for the command line and for schedulers.
+"""Jobs by name, for the command line and for schedulers.
 
-Each job takes ``(spark, tables_dir)`` and returns a DataFrame."""
+A job is a public function ``(spark, tables_dir)`` of one of the job modules that returns a
+DataFrame; its name is the function's,
+without a closing ``_job``.
+"""
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almanac.plans import cleaning, ingest, loading, profiles, views
+from almanac.plans import charts, cleaning, ingest, loading, profiles, views
 from almanac.streaming import refresh
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 JOBS: dict[str, Job] = {
-    # chart views
-    "view_daily_absolute": views.view_daily_absolute,
-    "view_daily_base100": views.view_daily_base100,
-    "view_daily_pct_change": views.view_daily_pct_change,
-    "view_monthly_absolute": views.view_monthly_absolute,
-    "view_monthly_base100": views.view_monthly_base100,
-    "view_monthly_pct_change": views.view_monthly_pct_change,
-    "view_monthly_pct_change_filled": views.view_monthly_pct_change_filled,
-    "view_quarterly_absolute": views.view_quarterly_absolute,
-    "view_quarterly_base100": views.view_quarterly_base100,
-    "view_quarterly_pct_change": views.view_quarterly_pct_change,
-    "view_quarterly_pct_change_filled": views.view_quarterly_pct_change_filled,
-    "view_yearly_absolute": views.view_yearly_absolute,
-    "view_yearly_base100": views.view_yearly_base100,
-    "view_yearly_pct_change": views.view_yearly_pct_change,
-    "view_yearly_pct_change_filled": views.view_yearly_pct_change_filled,
-    "all_series_monthly_pct_change": views.all_series_monthly_pct_change,
-    "unit_summary": views.unit_summary_job,
-    "series_labels": views.series_labels_job,
-    # store profiles
-    "period_end": profiles.period_end,
-    "series_last_observation": profiles.series_last_observation,
-    "series_coverage": profiles.series_coverage,
-    "resample_gap_periods": profiles.resample_gap_periods,
-    "zero_base_check": profiles.zero_base_check,
-    "orphan_observations": profiles.orphan_observations,
-    "list_indicators": profiles.list_indicators,
-    # catalog, landing log and cleaning
-    "catalog_source": cleaning.catalog_source,
-    "route_requests": cleaning.route_requests,
-    "scan_fred_payloads": cleaning.scan_fred_payloads,
-    "scan_commodity_payloads": cleaning.scan_commodity_payloads,
-    "scan_metal_payloads": cleaning.scan_metal_payloads,
-    "payload_freshness": cleaning.payload_freshness,
-    "reject_bad_payloads": cleaning.reject_bad_payloads,
-    "reject_reason_counts": cleaning.reject_reason_counts,
-    "unnest_payloads": cleaning.unnest_payloads,
-    "select_value_field": cleaning.select_value_field,
-    "parse_dates": cleaning.parse_dates,
-    "coerce_numeric": cleaning.coerce_numeric,
-    "forward_fill": cleaning.forward_fill,
-    "forward_fill_by_date": cleaning.forward_fill_by_date,
-    "drop_leading_nulls": cleaning.drop_leading_nulls,
-    "preview_series": cleaning.preview_series,
-    "normalize_payloads": cleaning.normalize_payloads,
-    "payload_revisions": cleaning.payload_revisions,
-    "series_revision_summary": cleaning.series_revision_summary,
-    # staged batches and the dimension
-    "dedupe_last_wins": loading.dedupe_last_wins,
-    "check_constraints": loading.check_constraints,
-    "quantize_value": loading.quantize_value,
-    "resolve_indicator_ids": loading.resolve_indicator_ids,
-    "assign_indicator_ids": loading.assign_indicator_ids,
-    "staged_load_report": loading.staged_load_report,
-    "catalog_name_conflicts": loading.catalog_name_conflicts,
-    "upsert_indicators": loading.upsert_indicators,
-    "upsert_observations": loading.upsert_observations,
-    # ingest
-    "ingest_run": ingest.ingest_run,
-    "ingest_change_summary": ingest.ingest_change_summary,
-    "bootstrap_store": ingest.bootstrap_store,
-    "rebuild_store_from_landing": ingest.rebuild_store_from_landing,
-    # landing log and streams
-    "land_payloads": refresh.land_payloads,
-    "stream_clean_records": refresh.stream_clean_records,
-    "incremental_refresh": refresh.incremental_refresh,
+    name.removesuffix("_job"): function
+    for module in (views, charts, profiles, cleaning, loading, ingest, refresh)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__
+    and not name.startswith("_")
+    and list(inspect.signature(function).parameters) == ["spark", "tables_dir"]
 }

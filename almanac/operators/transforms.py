@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from almanac.operators.sequential import carry_forward, first_value, previous_value
 
-ZERO_BASE_MESSAGE = "The base value for index calculation cannot be zero."
+ZERO_BASE_MESSAGE = "Cannot rebase to 100, because the first value is 0 in series "
 
 
 def base_100(
@@ -38,7 +38,7 @@ def base_100(
     base = F.col("_base").cast("double")
     ratio = F.col(value_col).cast("double") / base * F.lit(100.0)
     if on_zero == "error":
-        expr = F.when(base == 0, F.raise_error(F.lit(ZERO_BASE_MESSAGE))).otherwise(ratio)
+        expr = F.when(base == 0, F.raise_error(F.concat(F.lit(ZERO_BASE_MESSAGE), F.concat_ws(", ", *keys)))).otherwise(ratio)
     else:
         expr = F.when(base != 0, ratio)
     return withbase.withColumn(out, expr.cast("double")).drop("_base")

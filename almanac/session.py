@@ -7,7 +7,6 @@ which is why parsing goes through ``try_cast``/``try_to_date`` explicitly.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -22,7 +21,7 @@ SESSION_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Rewriting only the store buckets a load touched.
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    # A JSON document that repeats a key keeps the last one, as JSON readers do.
+    # A map built from pairs that repeat a key keeps the last one.
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 
@@ -75,8 +74,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the checkpoint root for one job run."""
-    path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """Path of a new, unique folder under the checkpoint root for one job run.
+    The first write to it makes the folder, on whatever file system it is."""
+    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
