@@ -157,12 +157,13 @@ def load_report(staged: DataFrame, indicators: DataFrame) -> DataFrame:
 
 def latest_per_key(rows: DataFrame) -> DataFrame:
     """Apply batches in order of (loaded_at, batch_id): per (id, date) the row
-    of the latest batch wins. Output: ``date, indicator_id, value``.
+    of the latest batch wins. Output: ``date, indicator_id, value, loaded_at``.
 
     Two hash aggregates with scalar orderings (batch id within one load
     time, then load time) instead of one ordering by a struct, which would
     sort every row."""
     per_load = rows.groupBy("indicator_id", "date", "loaded_at").agg(F.max_by("value", "batch_id").alias("value"))
-    return per_load.groupBy("indicator_id", "date").agg(F.max_by("value", "loaded_at").alias("value")).select(
-        "date", "indicator_id", "value"
+    latest = per_load.groupBy("indicator_id", "date").agg(
+        F.max_by("value", "loaded_at").alias("value"), F.max("loaded_at").alias("loaded_at")
     )
+    return latest.select("date", "indicator_id", "value", "loaded_at")

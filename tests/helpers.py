@@ -25,7 +25,8 @@ def duckdb_result(sql: str, tables_dir: str) -> pd.DataFrame:
         path = os.path.join(tables_dir, f"{table}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
-    return con.sql(sql).df()
+    found = con.sql(sql)
+    return pd.DataFrame(found.fetchall(), columns=found.columns, dtype=object)  # decimals stay exact
 
 
 def _norm(v):
@@ -41,8 +42,6 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
-    if isinstance(v, decimal.Decimal):
-        return float(v)
     if hasattr(v, "item"):
         return v.item()
     if isinstance(v, dict):
@@ -64,6 +63,8 @@ def _sort_key(row):
 def _close(a, b, rel=1e-9, abs_tol=1e-9):
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, decimal.Decimal) and isinstance(b, decimal.Decimal):
+        return a == b
     if isinstance(a, float) or isinstance(b, float):
         if isinstance(a, float) and isinstance(b, float) and (math.isinf(a) or math.isinf(b)):
             return a == b
