@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -34,9 +36,18 @@ _OTHER_SPACE = re.compile("[^\\S \t\n\r]")
 _PLAIN_SPACE = re.compile("[ \t\n\r]+")
 
 
+def _packed(ids: list[int]) -> bytes:
+    """Ids as 32-bit little-endian integers."""
+    packed = array("I", ids)
+    if sys.byteorder == "big":
+        packed.byteswap()
+    return packed.tobytes()
+
+
 class WordEncoder:
     """Encodes and decodes texts with a ``tokenizers`` file that drops white space and joins
-    decoded tokens with a space. Keeps up to ``CACHED_WORDS`` words and their ids."""
+    decoded tokens with a space. Keeps about ``CACHED_WORDS`` words and their ids: when half as
+    many are new, those that have not been met since the last such time are forgotten."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -49,6 +60,7 @@ class WordEncoder:
             raise ValueError(f"{path} keeps white space or has a decoder of its own")
         self._ids: dict[str, bytes] = {}
         self._text: dict[str, str] = {}
+        self._earlier = self._ids, self._text
 
     def ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -66,11 +78,16 @@ class WordEncoder:
         words = [
             [w for w in _PLAIN_SPACE.split(t) if w] if _OTHER_SPACE.search(t) else t.split() for t in texts
         ]
-        if len(self._ids) > CACHED_WORDS:
+        if len(self._ids) > CACHED_WORDS // 2:
+            self._earlier = self._ids, self._text
             self._ids, self._text = {}, {}
-        new = list(set().union(*words).difference(self._ids))
-        found = [e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
-        self._ids.update(zip(new, (np.array(i, dtype="<u4").tobytes() for i in found), strict=True))
+        absent = set().union(*words).difference(self._ids)
+        earlier_ids, earlier_text = self._earlier
+        new = [w for w in absent if w not in earlier_ids]
+        for word in absent.difference(new):
+            self._ids[word], self._text[word] = earlier_ids[word], earlier_text[word]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        self._ids.update(zip(new, (_packed(i) for i in found), strict=True))
         self._text.update(zip(new, self.tokenizer.decode_batch(found, skip_special_tokens=False), strict=True))
         ids, text = self._ids.__getitem__, self._text.__getitem__
         # A word without a token (a lone control character, say) leaves no gap.
