@@ -12,7 +12,7 @@ from almanac.operators import dimension, staging
 from almanac.operators.documents import DOCUMENT_KEY, clean_records, document_verdicts
 from almanac.plans.ingest import load_targets, replay_landing
 from almanac.session import new_work_folder
-from almanac.sources.store import SeriesStore, decade_of
+from almanac.sources.store import SeriesStore
 from almanac.sources.tables import read_table
 
 BACKFILL_START = dt.date(2020, 1, 1)
@@ -48,10 +48,10 @@ def backfill(store: SeriesStore, catalog: DataFrame, payloads: DataFrame, start:
     new = clean_records(docs).where(in_range).join(chosen, DOCUMENT_KEY).select(
         "indicator_id", "date", F.col("value").alias("new_value"), F.col("fetched_at").alias("source_fetched_at")
     )
-    decades = F.col("decade").between(decade_of(F.lit(start)), decade_of(F.lit(end)))
+    years = F.col("year").between(F.year(F.lit(start)), F.year(F.lit(end)))
     old = (
         store.stored_observations()
-        .where(decades & in_range)
+        .where(years & in_range)
         .join(chosen, "indicator_id", "left_semi")
         .select("indicator_id", "date", F.col("value").alias("old_value"))
     )

@@ -73,6 +73,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def remove_work_table(spark: SparkSession, path: str) -> None:
+    """Remove an intermediate table that this run wrote in its own work folder."""
+    table = spark._jvm.org.apache.hadoop.fs.Path(path)
+    table.getFileSystem(spark._jsc.hadoopConfiguration()).delete(table, True)
+
+
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """Path of a new, unique folder under the checkpoint root for one job run.
     The first write to it makes the folder, on whatever file system it is."""
