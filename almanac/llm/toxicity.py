@@ -1,9 +1,12 @@
 """Toxicity scores from a linear classifier on character n-grams.
 
-A text's features are its distinct runs of 4 to 6 bytes (A-Z as a-z, white space as a
-space), hashed to a fixed table. Each feature is scaled by its naive Bayes log-count
-ratio: how much more often toxic training texts have it than others. The scaled features
-of a text are brought to length one, and a logistic regression is fitted on them.
+A text's features are its runs of 4 to 6 bytes (A-Z as a-z, white space as a space), hashed
+to a fixed table. A run is a feature of its own for occurring at all, and at least twice, 3 and
+5 times: a word that is harmless once can mark a text that keeps repeating it. Each feature
+is scaled by its naive Bayes log-count ratio: how much more often toxic training texts have it
+than others. The scaled features of a text are brought to length one for each number of
+occurrences, so that the many runs that occur once do not drown the repeated ones. A logistic
+regression is fitted on them.
 
 The fit reads a bounded sample of labelled rows and yields tables of fixed size, which go
 to every task; scoring is one pass over all texts without a shuffle.
@@ -26,6 +29,8 @@ SAMPLE_ROWS = 8000
 TOXIC_FROM = 0.3
 TABLE_BITS = 18
 SHORTEST, LONGEST = 4, 6
+#: Numbers of occurrences that count; each has a table of its own.
+OCCURRENCES = (1, 2, 3, 5)
 
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[65:91] += 32
@@ -41,7 +46,8 @@ class Model(NamedTuple):
 
 
 def features(text: np.ndarray) -> np.ndarray:
-    """Distinct feature numbers of a text given as bytes."""
+    """Distinct feature numbers of a text given as bytes. The bits above ``TABLE_BITS`` are the
+    place in ``OCCURRENCES``."""
     data = np.full(len(text) + 2, 32, dtype=np.uint32)
     data[1:-1] = _FOLD[text]
     state, found = np.zeros(len(data), dtype=np.uint32), []
@@ -52,11 +58,16 @@ def features(text: np.ndarray) -> np.ndarray:
             found.append((mixed ^ (mixed >> np.uint32(13))) * np.uint32(0x9E3779B1) >> np.uint32(32 - TABLE_BITS))
     if not found:
         return np.zeros(0, dtype=np.uint32)
-    every = np.concatenate(found)
-    places = np.arange(len(every), dtype=np.int32)
+    every, found = np.concatenate(found), []
     last = np.empty(1 << TABLE_BITS, dtype=np.int32)
-    last[every] = places
-    return every[last[every] == places]
+    for times in range(1, OCCURRENCES[-1] + 1):  # each turn takes one occurrence of every run away
+        places = np.arange(len(every), dtype=np.int32)
+        last[every] = places
+        taken = last[every] == places
+        if times in OCCURRENCES:
+            found.append(every[taken] + np.uint32(OCCURRENCES.index(times) << TABLE_BITS))
+        every = every[~taken]
+    return np.concatenate(found)
 
 
 def texts_as_bytes(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -65,10 +76,11 @@ def texts_as_bytes(texts: pa.Array) -> Iterator[np.ndarray]:
             yield data[a:b]
 
 
-def fit(texts: pa.Array, labels: np.ndarray, *, rounds: int = 8, batch: int = 128, decay: float = 1e-4) -> Model:
+def fit(texts: pa.Array, labels: np.ndarray, *, rounds: int = 16, batch: int = 128, decay: float = 1e-4) -> Model:
     """Ratios by counting, then weights by stochastic gradient steps with a rate per feature.
     Without rows of both kinds, every score is the smoothed share of toxic rows."""
-    size = 1 << TABLE_BITS
+    levels = len(OCCURRENCES)
+    size = levels << TABLE_BITS
     rows = [features(t).astype(np.int32) for t in texts_as_bytes(texts)]
     kinds = np.array([(labels == 0).sum(), (labels == 1).sum()], dtype=np.float64)
     share = (kinds + 1) / (kinds.sum() + 2)
@@ -88,7 +100,8 @@ def fit(texts: pa.Array, labels: np.ndarray, *, rounds: int = 8, batch: int = 12
             at = np.concatenate(picked)
             of = np.repeat(np.arange(len(some)), [len(p) for p in picked])
             value = ratio[at]
-            value /= np.sqrt(np.bincount(of, value * value, len(some)) + 1e-9)[of]
+            part = of * levels + (at >> TABLE_BITS)
+            value /= np.sqrt(np.bincount(part, value * value, len(some) * levels) + 1e-9)[part]
             score = np.bincount(of, weight[at] * value, len(some)) + intercept
             error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - labels[some]) / len(some)
             step = np.bincount(at, value * error[of], size) + decay * weight
@@ -105,7 +118,9 @@ def score(model: Model, texts: pa.Array) -> np.ndarray:
     found = []
     for text in texts_as_bytes(texts):
         at = features(text)
-        found.append(scaled[at].sum(dtype=np.float64) / np.sqrt(squares[at].sum(dtype=np.float64) + 1e-9))
+        part = at >> np.uint32(TABLE_BITS)
+        lengths = np.sqrt(np.bincount(part, squares[at], len(OCCURRENCES)) + 1e-9)
+        found.append((np.bincount(part, scaled[at], len(OCCURRENCES)) / lengths).sum())
     return 1 / (1 + np.exp(-np.clip(np.array(found) + model.intercept, -30, 30)))
 
 

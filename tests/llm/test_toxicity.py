@@ -2,15 +2,16 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from almanac.llm.toxicity import score_documents, toxicity_scores, train
+from almanac.llm.toxicity import fit, score, score_documents, toxicity_scores, train
 
 
 def test_held_out_accuracy(spark, data_root):
     tables = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{tables}/labels.parquet").where("toxic is not null")
-    # In these tables only English texts show in their wording what the label says.
     english = spark.read.parquet(f"{tables}/documents.parquet").where("lang = 'en'").select("doc_id")
     scores = toxicity_scores(spark, tables).where("held_out").join(labels, "doc_id").join(english, "doc_id")
     rows = scores.select("predicted", "toxic").collect()
@@ -19,6 +20,24 @@ def test_held_out_accuracy(spark, data_root):
     assert caught >= 0.95 * sum(r.predicted for r in rows)
 
 
+def test_held_out_recall_of_other_languages(spark, data_root):
+    tables = os.path.join(data_root, "sf0.1")
+    labels = spark.read.parquet(f"{tables}/labels.parquet").where("toxic is not null")
+    others = spark.read.parquet(f"{tables}/documents.parquet").where("lang in ('de', 'es', 'fr')").select("doc_id")
+    rows = toxicity_scores(spark, tables).where("held_out").join(labels, "doc_id").join(others, "doc_id").collect()
+    caught = sum(r.predicted for r in rows if r.toxic)
+    assert caught >= 0.75 * sum(r.toxic for r in rows)
+    assert caught >= 0.95 * sum(r.predicted for r in rows)
+
+
+def test_repetition_is_a_feature():
+    # Made-up texts: all have the same words, toxic ones repeat one of them.
+    texts = [" ".join(["zorgle"] * (6 if i % 3 == 0 else 2) + ["walk"] * (2 if i % 3 == 0 else 6) + [str(i)]) for i in range(90)]
+    model = fit(pa.array(texts), np.array([int(i % 3 == 0) for i in range(90)]))
+    twice, often = score(model, pa.array(["zorgle zorgle walk walk", "zorgle zorgle zorgle zorgle zorgle zorgle walk walk"]))
+    assert twice < 0.5 < often
+
+
 def test_odd_rows_and_missing_labels(spark):
     # Made-up texts and insults.
     rows = [(i, f"you are a rotten zorgle number {i}" if i % 3 == 0 else f"a pleasant walk number {i}") for i in range(60)]
