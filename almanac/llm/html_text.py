@@ -5,7 +5,8 @@ runs of alike blocks, or of alike groups of blocks, become a repeated group. Pag
 host are then aligned one after the other: blocks that only some have become optional, and text
 that differs becomes a slot. The wrapper shows which part of the host's pages holds the article:
 an ``article`` or ``main`` element, or else the part that holds most of the text in slots. From each
-page that part is taken, without menus, notices, adverts, forms, comments and the like.
+page that part is taken, without menus, notices, adverts, forms, comments and the like. What looks
+like one of these by its name, but holds most of the text, is no such thing and stays.
 
 Tasks first merge the pages they read into one wrapper per host, so a host with very many
 pages sends one small row per task.
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -29,6 +31,9 @@ _HIDDEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({_DROPPED.replace(' ', '|')})\b[^>]*
 _TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>\"']*(?:\"[^\"]*\"[^>\"']*|'[^']*'[^>\"']*)*)>|<[!?/][^>]*>")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
+_CLASS = re.compile(r"\bclass\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_ID = re.compile(r"\bid\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr".split()
@@ -50,11 +55,12 @@ REPEATED, OPTIONAL = 1, 2
 
 
 class Block:
-    """An element that starts a line of its own: its name, and its texts and blocks in order."""
+    """An element that starts a line of its own: its name, and its texts and blocks in order.
+    ``beside`` is the word or tag that lets it look like something beside an article, or empty."""
 
     __slots__ = ("name", "beside", "parts")
 
-    def __init__(self, name: str, beside: bool = False):
+    def __init__(self, name: str, beside: str = ""):
         self.name, self.beside, self.parts = name, beside, []
 
 
@@ -62,6 +68,15 @@ def _clean(text: str) -> str:
     return " ".join(unescape(text).split())
 
 
+def _name(tag: str, attributes: str, beside: str) -> str:
+    """Tag, classes and the word for what stands beside an article."""
+    words = []
+    if attributes:
+        for kind in (_CLASS, _ID):
+            words += [w for m in kind.findall(attributes) for w in "".join(m).lower().split()]
+    return ".".join([tag, *words, *(["!" + beside] if beside else [])])
+
+
 def parse(html: str) -> Block:
     """The blocks of a page. Missing and stray end tags are borne."""
     root = Block("")
@@ -103,10 +118,12 @@ def parse(html: str) -> Block:
         words = set(re.split(r"[^a-z0-9]+", marks)) if marks else ()
         whole = name in _ARTICLE or name in ("html", "body")
         inside = any(b.name.partition(".")[0] in _ARTICLE for b in stack)
-        beside = name in _BESIDE_TAGS or (name == "header" and not inside) or (not whole and not _BESIDE_WORDS.isdisjoint(words))
+        beside = name if name in _BESIDE_TAGS or (name == "header" and not inside) else ""
+        if not beside and not whole:
+            beside = min(_BESIDE_WORDS.intersection(words), default="")
         if len(stack) == DEEPEST:  # deeper text belongs to the block that is open here
             continue
-        block = Block(f"{name}.{marks}" if marks else name, beside)
+        block = Block(_name(name, tag[3], beside), beside)
         stack[-1].parts.append(block)
         stack.append(block)
     text.append(html[at:])
@@ -118,7 +135,7 @@ def parse(html: str) -> Block:
 
 
 def pattern(block: Block) -> list:
-    nodes = [["#", 0, p, len(p), []] if isinstance(p, str) else pattern(p) for p in block.parts if isinstance(p, str) or not p.beside]
+    nodes = [["#", 0, p, len(p), []] if isinstance(p, str) else pattern(p) for p in block.parts]
     return [block.name, 0, "", 0, fold(nodes)]
 
 
@@ -187,39 +204,87 @@ def align(a: list, b: list) -> list:
     return fold(out)
 
 
+def _beside(node: list) -> str:
+    return node[0].partition(".!")[2]
+
+
+def _weigher(wrapper: list):
+    """A function for the text in slots below a node; text that never changes belongs to the
+    template. Where nothing changes, as on a single page, all text counts."""
+
+    def weigh(node: list, slots: bool) -> int:
+        own = node[3] if node[2] is None or not slots else 0
+        return own + sum(weigh(n, slots) for n in node[4])
+
+    slots = weigh(wrapper, True) > 0
+    return lambda node: weigh(node, slots)
+
+
 def article_path(wrapper: list) -> list[str]:
     """Names from the root to the part that holds the article."""
+    weight = _weigher(wrapper)
+    total = weight(wrapper)
 
-    def weight(node: list) -> int:
-        own = node[3] if node[2] is None else 0  # text that never changes belongs to the template
-        return own + sum(map(weight, node[4]))
-
-    def marked(node: list, path: list[str]) -> Iterator[tuple[int, list[str]]]:
+    def marked(node: list, path: list[str], besides: int) -> Iterator[tuple[int, int, list[str]]]:
         for inner in node[4]:
             here = path if inner[0].startswith("(") else [*path, inner[0]]
-            if inner[0].partition(".")[0] in _ARTICLE:
-                yield weight(inner), here
-            else:
-                yield from marked(inner, here)
+            tag = inner[0].partition(".")[0]
+            if tag not in _ARTICLE:
+                yield from marked(inner, here, besides + bool(_beside(inner)))
+            elif not besides or tag == "main" or 2 * weight(inner) > total:  # others are teasers or comments
+                yield -besides, weight(inner), here
 
-    found = list(marked(wrapper, []))
+    found = list(marked(wrapper, [], 0))
     if found:
-        return max(found, key=lambda f: (f[0], f[1]))[1]
+        return max(found)[2]
+
+    def counted(node: list) -> int:
+        return 0 if _beside(node) and 2 * weight(node) <= total else weight(node)
+
     path, node = [], wrapper
     while node[4]:
-        heaviest = max(node[4], key=weight)
+        heaviest = max(node[4], key=counted)
         # Paragraphs in a row are one repeated node: their parent is the part that is sought.
-        if heaviest[1] & REPEATED or heaviest[0] == "#" or 2 * weight(heaviest) <= weight(node):
+        if heaviest[1] & REPEATED or heaviest[0] == "#" or 2 * counted(heaviest) <= sum(map(counted, node[4])):
             break
         path, node = [*path, heaviest[0]], heaviest
     return path
 
 
-def main_text(page: Block, path: list[str]) -> str | None:
-    """Text of the blocks at ``path``, one line each; None where the page has no such part."""
+def article_words(wrapper: list, path: list[str]) -> list[str]:
+    """Words for what stands beside an article that here name blocks with most of its text."""
+    weight = _weigher(wrapper)
+
+    def inside(nodes: list) -> Iterator[list]:
+        for node in nodes:
+            if node[0].startswith("("):
+                yield from inside(node[4])
+            else:
+                yield node
+
+    parts = [wrapper]
+    for name in path:
+        parts = [n for p in parts for n in inside(p[4]) if n[0] == name]
+    found: Counter = Counter()
+
+    def count(node: list, within: frozenset) -> None:
+        for inner in node[4]:
+            word = _beside(inner)
+            if word and word not in within:
+                found[word] += weight(inner)
+            count(inner, within | {word})
+
+    for part in parts:
+        count(part, frozenset())
+    return sorted(w for w, n in found.items() if 2 * n > sum(map(weight, parts)))
+
+
+def main_text(page: Block, path: list[str], words: list[str] | tuple = ()) -> str | None:
+    """Text of the blocks at ``path``, one line each; None where the page has no such part. Blocks
+    that stand beside an article are left out, but for those named by one of ``words``."""
     parts = [page]
     for name in path:
-        parts = [p for b in parts for p in b.parts if isinstance(p, Block) and p.name == name and not p.beside]
+        parts = [p for b in parts for p in b.parts if isinstance(p, Block) and p.name == name]
     if not parts:
         return None
     lines: list[str] = []
@@ -228,7 +293,7 @@ def main_text(page: Block, path: list[str]) -> str | None:
         for part in stack[-1]:
             if isinstance(part, str):
                 lines.append(part)
-            elif not part.beside:
+            elif len(stack) == 1 or not part.beside or part.beside in words:
                 stack.append(iter(part.parts))
                 break
         else:
@@ -253,22 +318,29 @@ def _combine(table: pa.Table) -> pa.Table:
     first, *rest = (json.loads(w) for w in sorted(table.column("wrapper").to_pylist()))
     for wrapper in rest:
         _merge_into(first, wrapper)
-    return pa.table({"host": table.column("host").slice(0, 1), "wrapper": [json.dumps(first)], "path": pa.array([article_path(first)], pa.list_(pa.string()))})
+    path = article_path(first)
+    lists = [pa.array([names], pa.list_(pa.string())) for names in (path, article_words(first, path))]
+    return pa.table([table.column("host").slice(0, 1), pa.array([json.dumps(first)]), *lists], names=["host", "wrapper", "path", "words"])
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, wrapper as JSON, path of names to the article) from (host, html)."""
+    """(host, wrapper as JSON, path of names to the article, words that name parts of it) from (host, html)."""
+    kind = "host string, wrapper string, path array<string>, words array<string>"
     partial = pages.where("html is not null").mapInArrow(_learn, "host string, wrapper string")
-    return partial.groupBy("host").applyInArrow(_combine, "host string, wrapper string, path array<string>")
+    return partial.groupBy("host").applyInArrow(_combine, kind)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
-        for html, path in zip(batch.column("html").to_pylist(), batch.column("path").to_pylist(), strict=True):
+        for html, path, words in zip(*(batch.column(c).to_pylist() for c in ("html", "path", "words")), strict=True):
             page = parse(html or "")
-            text = main_text(page, path) if path is not None else None
-            texts.append(main_text(page, article_path(pattern(page))) or "" if text is None else text)
+            text = main_text(page, path, words) if path is not None else None
+            if text is None:
+                wrapper = pattern(page)
+                path = article_path(wrapper)
+                text = main_text(page, path, article_words(wrapper, path)) or ""
+            texts.append(text)
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
 
@@ -281,8 +353,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", "^[^:/?#]+://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
-    paths = written(infer_wrappers(pages.select("host", "html")).select("host", "path"), "wrappers")
-    found = pages.join(paths, "host", "left").select("page_id", "url", "html", "path")
+    paths = written(infer_wrappers(pages.select("host", "html")).select("host", "path", "words"), "wrappers")
+    found = pages.join(paths, "host", "left").select("page_id", "url", "html", "path", "words")
     return found.mapInArrow(_extract, "page_id long, url string, text string")
 
 

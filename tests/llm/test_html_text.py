@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from almanac.llm.html_text import OPTIONAL, REPEATED, align, article_path, extract_text, main_text, parse, pattern
+from almanac.llm.html_text import OPTIONAL, REPEATED, align, article_path, article_words, extract_text, main_text, parse, pattern
 
 # Pages made up for the test.
 PAGE = """<html><head><title>T{n}</title></head><body class="home page"><header>Site</header>
@@ -29,6 +29,26 @@ def test_article_without_semantic_tags():
     assert text == "Title 1\nFirst & 1 line\nSecond part 1 " + " ".join(["word"] * 10)
 
 
+def texts_of(pages):
+    """Texts by the wrapper of all ``pages``, and the wrapper."""
+    blocks = [parse(p) for p in pages]
+    wrapper = pattern(blocks[0])
+    for block in blocks[1:]:
+        wrapper[4] = align(wrapper[4], pattern(block)[4])
+    path = article_path(wrapper)
+    return [main_text(b, path, article_words(wrapper, path)) for b in blocks], wrapper
+
+
+def test_names_that_only_sound_like_a_sidebar():
+    around = '<div class="content-sidebar-wrap"><main><p>Story {0} {0}</p></main><div class="sidebar">Latest {0}</div></div>'
+    assert texts_of([around.format(n) for n in range(3)])[0] == [f"Story {n} {n}" for n in range(3)]
+    part = '<div class="elementor-widget-text-editor"><p>Part {0} of a story</p></div>'
+    within = "<article><h1>T{0}</h1>" + part * 3 + '<div class="share">Share {0}</div></article>'
+    assert texts_of([within.format(n) for n in range(3)])[0][1] == "T1" + "\nPart 1 of a story" * 3
+    teaser = "<div class=text><p>A long story {0} with many words</p></div><aside><article>Next {0}</article></aside>"
+    assert texts_of([teaser.format(n) for n in range(3)])[0][2] == "A long story 2 with many words"
+
+
 def test_odd_pages(spark):
     host = "http://a.example/x"
     rows = [
