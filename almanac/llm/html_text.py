@@ -9,7 +9,7 @@ page that part is taken, without menus, notices, adverts, forms, comments and th
 like one of these by its name, but holds most of the text, is no such thing and stays.
 
 Tasks first merge the pages they read into one wrapper per host, so a host with very many
-pages sends one small row per task.
+pages sends one small row per task. These are merged in two steps.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import json
 import re
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -33,6 +34,8 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 
 _CLASS = re.compile(r"\bclass\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _ID = re.compile(r"\bid\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: Names that pages of one host share; numbers and topics differ from page to page.
+_SHARED = re.compile(r"(?!(?:category|tag|author|term)-)[a-z_-]+")
 
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
@@ -51,6 +54,7 @@ _BESIDE_WORDS = frozenset(
 _ARTICLE = ("article", "main")
 
 DEEPEST = 100
+MERGED_AT_ONCE = 32
 REPEATED, OPTIONAL = 1, 2
 
 
@@ -69,11 +73,11 @@ def _clean(text: str) -> str:
 
 
 def _name(tag: str, attributes: str, beside: str) -> str:
-    """Tag, classes and the word for what stands beside an article."""
+    """Tag, classes and the word for what stands beside an article, without what only one page has."""
     words = []
-    if attributes:
-        for kind in (_CLASS, _ID):
-            words += [w for m in kind.findall(attributes) for w in "".join(m).lower().split()]
+    if attributes and tag not in _ARTICLE and tag not in ("html", "body"):
+        for kind in (_CLASS, _ID) if tag == "div" else (_CLASS,):
+            words += [w for m in kind.findall(attributes) for w in "".join(m).lower().split() if _SHARED.fullmatch(w)]
     return ".".join([tag, *words, *(["!" + beside] if beside else [])])
 
 
@@ -131,11 +135,15 @@ def parse(html: str) -> Block:
     return root
 
 
-# A wrapper node is [name, flags, text or None for a slot, characters seen, nodes inside].
+# A wrapper node is [name, flags, text or None for a slot, characters seen, nodes inside]. A long text is its hash.
+
+
+def _mark(text: str) -> str:
+    return text if len(text) <= 16 else blake2b(text.encode("utf-8", "replace"), digest_size=8).hexdigest()
 
 
 def pattern(block: Block) -> list:
-    nodes = [["#", 0, p, len(p), []] if isinstance(p, str) else pattern(p) for p in block.parts]
+    nodes = [["#", 0, _mark(p), len(p), []] if isinstance(p, str) else pattern(p) for p in block.parts]
     return [block.name, 0, "", 0, fold(nodes)]
 
 
@@ -327,7 +335,9 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     """(host, wrapper as JSON, path of names to the article, words that name parts of it) from (host, html)."""
     kind = "host string, wrapper string, path array<string>, words array<string>"
     partial = pages.where("html is not null").mapInArrow(_learn, "host string, wrapper string")
-    return partial.groupBy("host").applyInArrow(_combine, kind)
+    some = F.floor(F.spark_partition_id() / MERGED_AT_ONCE).alias("some")
+    merged = partial.select("host", "wrapper", some).groupBy("host", "some").applyInArrow(_combine, kind)
+    return merged.groupBy("host").applyInArrow(_combine, kind)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

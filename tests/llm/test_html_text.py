@@ -49,6 +49,13 @@ def test_names_that_only_sound_like_a_sidebar():
     assert texts_of([teaser.format(n) for n in range(3)])[0][2] == "A long story 2 with many words"
 
 
+def test_pages_with_an_id_of_their_own_share_a_wrapper():
+    page = '<body class="postid-{0}"><article id="post-{0}" class="post-{0} tag-{1}"><p>{2}</p></article></body>'
+    texts, wrapper = texts_of([page.format(n, "abc"[n % 3], f"Story {n} " + "word " * 50) for n in range(20)])
+    assert [t[:8].strip() for t in texts] == [f"Story {n}"[:8].strip() for n in range(20)]
+    assert len(str(wrapper)) < 300
+
+
 def test_odd_pages(spark):
     host = "http://a.example/x"
     rows = [
