@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from almanac.llm.tables import read, written
 
 _DROPPED = "script style noscript template svg iframe object textarea select button title"
-_HIDDEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({_DROPPED.replace(' ', '|')})\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
+_HIDDEN = re.compile(rf"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<({_DROPPED.replace(' ', '|')})\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
 _TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>\"']*(?:\"[^\"]*\"[^>\"']*|'[^']*'[^>\"']*)*)>|<[!?/][^>]*>")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
@@ -85,6 +85,7 @@ def parse(html: str) -> Block:
     """The blocks of a page. Missing and stray end tags are borne."""
     root = Block("")
     stack, text = [root], []
+    deeper: list[str] = []  # open elements below the deepest block
     html, at = _HIDDEN.sub(" ", html), 0
 
     def flush() -> None:
@@ -108,13 +109,23 @@ def parse(html: str) -> Block:
             text.append(" ")
             continue
         if tag[1]:
+            if name in deeper:
+                flush()
+                while deeper.pop() != name:
+                    pass
+                continue
             index = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].name.partition(".")[0] == name), None)
             if index:
                 close(index)
+                deeper.clear()
             else:
                 flush()
             continue
         flush()
+        if deeper:
+            if name not in _SIBLINGS or deeper[-1] != name:
+                deeper.append(name)
+            continue
         last = stack[-1].name.partition(".")[0]
         if last == "p" or (last in _SIBLINGS and last == name):
             close(len(stack) - 1)
@@ -126,6 +137,7 @@ def parse(html: str) -> Block:
         if not beside and not whole:
             beside = min(_BESIDE_WORDS.intersection(words), default="")
         if len(stack) == DEEPEST:  # deeper text belongs to the block that is open here
+            deeper.append(name)
             continue
         block = Block(_name(name, tag[3], beside), beside)
         stack[-1].parts.append(block)

@@ -56,6 +56,12 @@ def test_pages_with_an_id_of_their_own_share_a_wrapper():
     assert len(str(wrapper)) < 300
 
 
+def test_text_after_deep_nests_and_closed_drawings():
+    nest = "<div>" * 150 + "deep" + "</div>" * 150
+    assert texts_of([f"<article><div>{nest}<p>after</p></div>end</article>"])[0] == ["deep\nafter\nend"]
+    assert texts_of(["<article>a<svg class='i'/><p>b</p><svg><path/>x</svg>c</article>"])[0] == ["a\nb\nc"]
+
+
 def test_odd_pages(spark):
     host = "http://a.example/x"
     rows = [
