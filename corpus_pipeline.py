@@ -1,7 +1,8 @@
 """A filtering pipeline over the documents table, ending in token ids.
 
 Each stage reads what the one before kept, written as Parquet in between. All but the last
-return the columns of documents.
+return the columns of documents. They decide by row: rows without a doc_id are held to the same
+rules, and of rows that repeat a doc_id and its text, one stays.
 """
 
 from __future__ import annotations
@@ -21,29 +22,47 @@ from almanac.llm.toxicity import TOXIC_FROM, score_documents, train
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def by_row(docs: DataFrame, *, in_order: bool = False) -> DataFrame:
+    """``docs`` with a number for each row as doc_id, and the doc_id it had as given_id. With
+    ``in_order`` the numbers rise with doc_id; rows without one come last."""
+    if in_order:
+        order = [F.asc_nulls_last("doc_id"), F.xxhash64("text").asc()]
+        docs = docs.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = docs.withColumnRenamed("doc_id", "given_id").withColumn("doc_id", F.monotonically_increasing_id())
+    return written(numbered, "rows")  # a task that runs again must not number its rows anew
+
+
+def as_given(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows numbered by ``by_row`` with the doc_id they had."""
+    return rows.drop("doc_id").withColumnRenamed("given_id", "doc_id").select(columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the toxicity classifier does not reject."""
     model = train(docs, read(spark, sf_dir, "labels"))
-    toxic = score_documents(docs, model).where(F.col("score") >= TOXIC_FROM).select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    rows = by_row(docs)
+    toxic = score_documents(rows, model).where(F.col("score") >= TOXIC_FROM).select("doc_id")
+    return as_given(rows.join(toxic, "doc_id", "left_anti"), docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of repeated lines; documents left without text go."""
-    return without_lines(docs, repeated_lines(docs))
+    rows = by_row(docs, in_order=True)
+    return as_given(without_lines(rows, repeated_lines(rows)), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near-duplicates."""
-    groups = similar_document_groups(docs)
-    copies = groups.where("component_id < doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near-duplicates, with the smallest doc_id there is."""
+    rows = by_row(docs, in_order=True)
+    copies = similar_document_groups(rows).where("component_id < doc_id").select("doc_id")
+    return as_given(rows.join(copies, "doc_id", "left_anti"), docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that hold no benchmark item."""
-    found = benchmark_matches(docs, read(spark, sf_dir, "benchmark")).select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    rows = by_row(docs)
+    found = benchmark_matches(rows, read(spark, sf_dir, "benchmark")).select("doc_id")
+    return as_given(rows.join(found, "doc_id", "left_anti"), docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
