@@ -1,7 +1,8 @@
 """Byte-pair encoding and decoding of whole texts, equal to encoding each text at once.
 
 Texts of ordinary length are encoded word by word: the tokenizer drops white space, so the
-ids of a text are those of its words in order, and each distinct word is encoded once.
+ids of a text are those of its words in order. Arrow cuts a batch of texts into words and puts the ids
+together again, and each distinct word is encoded once.
 
 Longer texts are cut into pieces that are encoded in parallel, wherever the cuts fall, and
 then concatenated as a tree. At each join a window around the cut is encoded again, and
@@ -21,6 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +31,8 @@ from almanac.llm.tables import read, written
 LONG_CHARS = 1 << 16
 PIECE_CHARS = 1 << 14
 CACHED_WORDS = 300_000
-BATCH_ROWS = 256
+BATCH_BYTES = 4 << 20
 
-# Python's split() also cuts at these, which a tokenizer may take for symbols.
-_OTHER_SPACE = re.compile("[^\\S \t\n\r]")
 _PLAIN_SPACE = re.compile("[ \t\n\r]+")
 
 
@@ -73,15 +73,32 @@ class WordEncoder:
     def decode(self, ids: np.ndarray) -> str:
         return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
-    def encode_all(self, texts: list[str]) -> tuple[list[bytes], list[str]]:
-        """Ids (little-endian, 32 bits each) and decoded text of each text."""
-        words = [
-            [w for w in _PLAIN_SPACE.split(t) if w] if _OTHER_SPACE.search(t) else t.split() for t in texts
-        ]
+    def encode_all(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """Ids (binary: little-endian, 32 bits each) and decoded text of each text."""
+        words = pc.ascii_split_whitespace(texts)
+        if pc.any(pc.match_substring_regex(texts, "[\x0b\x0c]")).as_py():  # also white space, but symbols to a tokenizer
+            words = pa.array([_PLAIN_SPACE.split(t) for t in texts.to_pylist()], pa.list_(pa.string()))
+        ends = words.offsets.to_numpy() - words.offsets[0].as_py()
+        each = words.flatten().dictionary_encode()
+        at = each.indices.to_numpy(zero_copy_only=False)
+        known = self._known(each.dictionary.to_pylist())
+
+        ids = pa.array(known[0], pa.binary()).take(pa.array(at))
+        places = np.frombuffer(ids.buffers()[1], dtype=np.int32)[ids.offset : ids.offset + len(ids) + 1]
+        ids = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(np.ascontiguousarray(places[ends])), ids.buffers()[2]])
+
+        # A word without a token (a lone control character, say) leaves no gap.
+        shown = np.array([bool(t) for t in known[1]], dtype=bool)[at]
+        ends = np.concatenate([[0], np.cumsum(shown)])[ends].astype(np.int32)
+        decoded = pa.array(known[1], pa.string()).take(pa.array(at[shown]))
+        return ids, pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), decoded), " ")
+
+    def _known(self, words: list[str]) -> tuple[list[bytes], list[str]]:
+        """Ids and decoded text of distinct words."""
         if len(self._ids) > CACHED_WORDS // 2:
             self._earlier = self._ids, self._text
             self._ids, self._text = {}, {}
-        absent = set().union(*words).difference(self._ids)
+        absent = set(words).difference(self._ids)
         earlier_ids, earlier_text = self._earlier
         new = [w for w in absent if w not in earlier_ids]
         for word in absent.difference(new):
@@ -89,9 +106,7 @@ class WordEncoder:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
         self._ids.update(zip(new, (_packed(i) for i in found), strict=True))
         self._text.update(zip(new, self.tokenizer.decode_batch(found, skip_special_tokens=False), strict=True))
-        ids, text = self._ids.__getitem__, self._text.__getitem__
-        # A word without a token (a lone control character, say) leaves no gap.
-        return [b"".join(map(ids, w)) for w in words], [" ".join(filter(None, map(text, w))) for w in words]
+        return [self._ids[w] for w in words], [self._text[w] for w in words]
 
 
 @lru_cache(maxsize=2)
@@ -144,11 +159,14 @@ def _encode_short(path: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc = encoder(path)
         for whole in batches:
-            for at in range(0, whole.num_rows, BATCH_ROWS):
-                batch = whole.slice(at, BATCH_ROWS)
-                ids, decoded = enc.encode_all([t or "" for t in batch.column(1).to_pylist()])
-                columns = [batch.column(0), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())]
+            texts = whole.column(1).fill_null("")
+            ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+            at = 0
+            while at < len(texts):
+                size = max(1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + BATCH_BYTES, side="right")) - at)
+                columns = [whole.column(0).slice(at, size), *enc.encode_all(texts.slice(at, size))]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "decoded"])
+                at += size
 
     return encode
 

@@ -3,12 +3,13 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from almanac.llm.bpe import encode_documents, encode_long, encoder, word_tokenizer
 
-ALPHABET = ["a", "b", "the", "er", " ", "\n", "'s", "'", "!", "1", "É", "é", "ß", "中", "\U0001f600", "\x1c", "\x85", " ", "<|endoftext|>", "T", "|>"]
+ALPHABET = ["a", "b", "the", "er", " ", "\n", "'s", "'", "!", "1", "É", "é", "ß", "中", "\U0001f600", "\x1c", "\x0b", "\x0c", "\x85", " ", "<|endoftext|>", "T", "|>"]
 TEXTS = st.lists(st.sampled_from(ALPHABET), max_size=60).map("".join)
 
 
@@ -17,9 +18,9 @@ TEXTS = st.lists(st.sampled_from(ALPHABET), max_size=60).map("".join)
 def test_words_encode_like_whole_texts(texts):
     enc = encoder(word_tokenizer())
     whole = [enc.ids(t) for t in texts]
-    ids, decoded = enc.encode_all(texts)
-    assert [np.frombuffer(i, "<u4").tolist() for i in ids] == whole
-    assert decoded == enc.tokenizer.decode_batch(whole, skip_special_tokens=False)
+    ids, decoded = enc.encode_all(pa.array(["left out", *texts], pa.string()).slice(1))
+    assert [np.frombuffer(i, "<u4").tolist() for i in ids.to_pylist()] == whole
+    assert decoded.to_pylist() == enc.tokenizer.decode_batch(whole, skip_special_tokens=False)
 
 
 @settings(max_examples=400, deadline=None)
