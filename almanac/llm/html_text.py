@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from almanac.llm.tables import read, written
 
 _DROPPED = "script style noscript template svg iframe object textarea select button title"
-_HIDDEN = re.compile(rf"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<({_DROPPED.replace(' ', '|')})\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
+_HIDDEN = re.compile(rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/])[^>]*/>|<({_DROPPED.replace(' ', '|')})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
 _TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>\"']*(?:\"[^\"]*\"[^>\"']*|'[^']*'[^>\"']*)*)>|<[!?/][^>]*>")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
@@ -86,11 +86,12 @@ def parse(html: str) -> Block:
     root = Block("")
     stack, text = [root], []
     deeper: list[str] = []  # open elements below the deepest block
+    skipped = 0  # how many of them are open from the first on that stands beside an article
     html, at = _HIDDEN.sub(" ", html), 0
 
     def flush() -> None:
         if text:
-            words = _clean("".join(text))
+            words = "" if skipped else _clean("".join(text))
             if words:
                 stack[-1].parts.append(words)
             text.clear()
@@ -99,6 +100,16 @@ def parse(html: str) -> Block:
         flush()
         del stack[index:]
 
+    def look(name: str, attributes: str) -> str:
+        """The tag or word that lets an element look like something beside an article, or an empty text."""
+        inside = any(b.name.partition(".")[0] in _ARTICLE for b in stack)
+        if name in _BESIDE_TAGS or (name == "header" and not inside):
+            return name
+        if not attributes or name in ("main", "html", "body"):
+            return ""
+        marks = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower()
+        return min(_BESIDE_WORDS.intersection(re.split(r"[^a-z0-9]+", marks)), default="") if marks else ""
+
     for tag in _TAG.finditer(html):
         text.append(html[at : tag.start()])
         at = tag.end()
@@ -113,32 +124,26 @@ def parse(html: str) -> Block:
                 flush()
                 while deeper.pop() != name:
                     pass
+                skipped = skipped if skipped <= len(deeper) else 0
                 continue
             index = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].name.partition(".")[0] == name), None)
             if index:
                 close(index)
                 deeper.clear()
+                skipped = 0
             else:
                 flush()
             continue
         flush()
-        if deeper:
-            if name not in _SIBLINGS or deeper[-1] != name:
+        beside = look(name, tag[3])
+        if deeper or len(stack) == DEEPEST:  # deeper text belongs to the block that is open here
+            if name not in _SIBLINGS or not deeper or deeper[-1] != name:
                 deeper.append(name)
+                skipped = skipped or (len(deeper) if beside else 0)
             continue
         last = stack[-1].name.partition(".")[0]
         if last == "p" or (last in _SIBLINGS and last == name):
             close(len(stack) - 1)
-        marks = " ".join("".join(m) for m in _NAMES.findall(tag[3])).lower() if tag[3] else ""
-        words = set(re.split(r"[^a-z0-9]+", marks)) if marks else ()
-        whole = name in _ARTICLE or name in ("html", "body")
-        inside = any(b.name.partition(".")[0] in _ARTICLE for b in stack)
-        beside = name if name in _BESIDE_TAGS or (name == "header" and not inside) else ""
-        if not beside and not whole:
-            beside = min(_BESIDE_WORDS.intersection(words), default="")
-        if len(stack) == DEEPEST:  # deeper text belongs to the block that is open here
-            deeper.append(name)
-            continue
         block = Block(_name(name, tag[3], beside), beside)
         stack[-1].parts.append(block)
         stack.append(block)
@@ -249,10 +254,11 @@ def article_path(wrapper: list) -> list[str]:
         for inner in node[4]:
             here = path if inner[0].startswith("(") else [*path, inner[0]]
             tag = inner[0].partition(".")[0]
+            aside = besides + bool(_beside(inner))
             if tag not in _ARTICLE:
-                yield from marked(inner, here, besides + bool(_beside(inner)))
-            elif not besides or tag == "main" or 2 * weight(inner) > total:  # others are teasers or comments
-                yield -besides, weight(inner), here
+                yield from marked(inner, here, aside)
+            elif not aside or tag == "main" or 2 * weight(inner) > total:  # others are teasers or comments
+                yield -aside, weight(inner), here
 
     found = list(marked(wrapper, [], 0))
     if found:

@@ -84,3 +84,20 @@ def test_long_pages(spark):
     page = "<article>" + "".join(f"<p>{i}</p>" for i in range(20_000)) + "</article>"
     pages = spark.createDataFrame([(1, "http://b.example", page)], "page_id long, url string, html string")
     assert extract_text(pages).first().text == "\n".join(map(str, range(20_000)))
+
+
+def test_tags_that_only_begin_like_a_dropped_one():
+    page = "<article><p>one</p><button-group><p>two</p></button-group><template-x>x</template-x><button\n>no</button><p>three</p></article>"
+    assert texts_of([page])[0] == ["one\ntwo\nx\nthree"]
+
+
+def test_comments_marked_up_as_articles():
+    inside = "<main><article><p>A story {0} with many words</p></article><article class=comment><p>Nice {0}</p></article></main>"
+    assert texts_of([inside.format(n) for n in range(3)])[0][1] == "A story 1 with many words"
+    after = '<article class="post"><p>A story {0} with many words</p></article><article class="comment"><p>Nice {0}</p></article>'
+    assert texts_of([after.format(n) for n in range(3)])[0][1] == "A story 1 with many words"
+
+
+def test_menus_in_deep_nests():
+    nest = "<div>" * 150 + "deep<nav><ul><li>Menu<li>More</ul></nav><div class=share>Share</div><p>text" + "</div>" * 150
+    assert texts_of([f"<article>{nest}<p>after</p></article>"])[0] == ["deep\ntext\nafter"]
