@@ -31,7 +31,7 @@ SCALE = 1_000_000_000
 COUNTED_TERMS = 400_000
 BAND_ROWS = 400_000
 #: Terms times sources that are compared at once.
-TILE_CELLS = 1 << 20
+TILE_CELLS = 1 << 17
 MERGED_AT_ONCE = 32
 
 # A term is a run of ASCII letters and of characters beyond ASCII; A-Z count as a-z.

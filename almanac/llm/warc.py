@@ -29,6 +29,7 @@ SMALLEST_REVISIT = 100
 FILE_BYTES = 1 << 30
 #: Ranges that are at most this far apart are read together, up to this much at once.
 GAP_BYTES, READ_BYTES = 1 << 16, 1 << 23
+TASK_BYTES = 1 << 24
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _INDEX = "file string, offset long, length long, page_id long, url string, digest string, record_type string, refers_to long"
@@ -182,7 +183,8 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
     ``page_id, url, record_type, refers_to, payload_bytes, payload_digest, payload``. Revisits have the size
     and digest of the page's payload, but not the payload."""
     place = ["file", "offset"]
-    chosen = index.select(*place, "length").repartitionByRange(*place).sortWithinPartitions(*place)
+    size = index.agg(F.sum("length")).first()[0] or 0
+    chosen = index.select(*place, "length").repartitionByRange(1 + size // TASK_BYTES, *place).sortWithinPartitions(*place)
     return chosen.mapInArrow(_read(f"{folder}/archives"), _RECORDS)
 
 

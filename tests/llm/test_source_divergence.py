@@ -58,7 +58,7 @@ def texts() -> list[tuple]:
 
 def test_equals_brute_force(spark, texts, monkeypatch):
     docs = spark.createDataFrame([(*r, 1) for r in texts], "lang string, source string, text string, n long").repartition(5)
-    for cells, rows in ((1 << 20, 400_000), (8, 3)):  # whole, and in many small tiles and bands
+    for cells, rows in ((1 << 17, 400_000), (8, 3)):  # whole, and in many small tiles and bands
         monkeypatch.setattr(source_divergence, "TILE_CELLS", cells)
         monkeypatch.setattr(source_divergence, "BAND_ROWS", rows)
         found = [tuple(r) for r in divergence(docs, min_docs=4, top=3).collect()]
