@@ -12,6 +12,10 @@ from almanac.sources.store import SeriesStore
 from almanac.sources.tables import read_table
 
 
+def _tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, tables_dir, name) for name in names]
+
+
 def apply_staged(store: SeriesStore, staged: DataFrame) -> None:
     """Merge staged batches into the store, all or nothing per (batch, name):
     batches apply in order of (loaded_at, batch_id), so per (id, date) the
@@ -44,9 +48,7 @@ def resolve_indicator_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assign_indicator_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New ids for catalog series not stored yet, in catalog order."""
-    return dimension.new_series_ids(
-        read_table(spark, tables_dir, "series_catalog"), read_table(spark, tables_dir, "indicators")
-    )
+    return dimension.new_series_ids(*_tables(spark, tables_dir, "series_catalog", "indicators", "observations"))
 
 
 def staged_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,18 +60,15 @@ def staged_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def catalog_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Series names that would be ambiguous after merging the catalog."""
-    return dimension.name_conflicts(
-        read_table(spark, tables_dir, "series_catalog"), read_table(spark, tables_dir, "indicators")
-    )
+    return dimension.name_conflicts(*_tables(spark, tables_dir, "series_catalog", "indicators", "observations"))
 
 
 def upsert_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dimension after merging the catalog, written to a store copy."""
     store = SeriesStore(spark, new_work_folder(spark, "store")).create()
-    store.replace_indicators(read_table(spark, tables_dir, "indicators"))
-    store.replace_indicators(
-        dimension.upsert_indicators(read_table(spark, tables_dir, "series_catalog"), store.indicators())
-    )
+    catalog, indicators, observations = _tables(spark, tables_dir, "series_catalog", "indicators", "observations")
+    store.replace_indicators(indicators)
+    store.replace_indicators(dimension.upsert_indicators(catalog, store.indicators(), observations))
     return store.indicators()
 
 

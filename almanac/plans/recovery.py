@@ -39,7 +39,7 @@ def backfill(store: SeriesStore, catalog: DataFrame, payloads: DataFrame, start:
     stay. Series without an accepted document and dates outside the range are not touched."""
     spark = store.spark
     work = new_work_folder(spark, "backfill")
-    store.replace_indicators(dimension.upsert_indicators(catalog, store.indicators()))
+    store.replace_indicators(dimension.upsert_indicators(catalog, store.indicators(), store.observations()))
     newest_accepted(payloads, load_targets(catalog, store.indicators())).write.parquet(f"{work}/chosen")
     chosen = spark.read.parquet(f"{work}/chosen")
 
@@ -48,10 +48,9 @@ def backfill(store: SeriesStore, catalog: DataFrame, payloads: DataFrame, start:
     new = clean_records(docs).where(in_range).join(chosen, DOCUMENT_KEY).select(
         "indicator_id", "date", F.col("value").alias("new_value"), F.col("fetched_at").alias("source_fetched_at")
     )
-    years = F.col("year").between(F.year(F.lit(start)), F.year(F.lit(end)))
     old = (
         store.stored_observations()
-        .where(years & in_range)
+        .where(in_range)
         .join(chosen, "indicator_id", "left_semi")
         .select("indicator_id", "date", F.col("value").alias("old_value"))
     )
@@ -88,7 +87,7 @@ def recover_store(store: SeriesStore, catalog: DataFrame, payloads: DataFrame, s
     """Replace the store's observations by a replay of all loads, and return them by series
     name with the load behind each value. Every value keeps its load's time, so a later
     refresh with an older document does not replace it."""
-    store.replace_indicators(dimension.upsert_indicators(catalog, store.indicators()))
+    store.replace_indicators(dimension.upsert_indicators(catalog, store.indicators(), store.observations()))
     path = f"{new_work_folder(store.spark, 'recovery')}/replayed"
     replay_all_loads(catalog, payloads, staged, store.indicators()).write.parquet(path)
     replayed = store.spark.read.parquet(path)

@@ -46,10 +46,10 @@ def landing_key(row):
     return None, None
 
 
-def upsert_indicators(catalog, indicators):
+def upsert_indicators(catalog, indicators, observations=()):
     """Returns {(symbol, name): [id, source, unit]} after inserting catalog rows in order."""
     dim = {(r["indicator_symbol"], r["indicator_name"]): [r["indicator_id"], r["indicator_source"], r["indicator_unit"]] for r in indicators}
-    top = max([v[0] for v in dim.values()], default=0)
+    top = max([v[0] for v in dim.values()] + [r["indicator_id"] for r in observations], default=0)
     for row in sorted(catalog, key=lambda r: r["catalog_pos"]):
         pair = (row["indicator_symbol"], row["indicator_name"])
         if pair in dim:
@@ -73,7 +73,7 @@ def documents(payloads):
 
 def ingest(catalog, payloads, indicators, observations, as_of=AS_OF, ttl=TTL, order="payload"):
     """Returns (report rows, observations dict, dimension)."""
-    dim = upsert_indicators(catalog, indicators)
+    dim = upsert_indicators(catalog, indicators, observations)
     names = ids_by_name(dim)
     docs = documents(payloads)
     obs = {(r["date"], r["indicator_id"]): r["value"] for r in observations}
@@ -114,7 +114,7 @@ def ingest(catalog, payloads, indicators, observations, as_of=AS_OF, ttl=TTL, or
 
 def replay(catalog, payloads, indicators, observations, as_of=None):
     """Apply every counted document in fetch order (then catalog order)."""
-    dim = upsert_indicators(catalog, indicators)
+    dim = upsert_indicators(catalog, indicators, observations)
     names = ids_by_name(dim)
     obs = {(r["date"], r["indicator_id"]): r["value"] for r in observations}
     targets = {}

@@ -96,7 +96,7 @@ DIM_COLS = ["indicator_id", "indicator_symbol", "indicator_name", "indicator_sou
 @pytest.mark.parametrize("sf", ["sf0.1"])
 def test_upsert_indicators_adds_pairs_in_catalog_order(spark, data_root, sf):
     tables = os.path.join(data_root, sf)
-    dim = L.upsert_indicators(L.read(tables, "series_catalog"), L.read(tables, "indicators"))
+    dim = L.upsert_indicators(*(L.read(tables, name) for name in ("series_catalog", "indicators", "observations")))
     assert_same_rows(spark_rows(loading.upsert_indicators(spark, tables)), frame(_dimension_rows(dim), DIM_COLS))
     before = {(r["indicator_symbol"], r["indicator_name"]) for r in L.read(tables, "indicators")}
     new = sorted((v[0], k) for k, v in dim.items() if k not in before)
