@@ -71,22 +71,37 @@ def parse_documents(payloads: DataFrame, literal_numbers: bool = False) -> DataF
     ``raw_dates``, ``raw_values``, ``numbers`` (parsed doubles) and ``reason``
     (null when the document is accepted). Copies of a document count once. With
     ``literal_numbers``, JSON numbers keep their own text in ``raw_values``."""
-    body = F.concat(F.lit("["), _numbers_as_text("body") if literal_numbers else F.col("body"), F.lit("]"))
+    # The body is read as the only element of a list that something follows. If the body goes on after
+    # its end, or ends the list itself, then there is another element or key, or no JSON at all.
+    body = F.concat(F.lit('{"body":['), _numbers_as_text("body") if literal_numbers else F.col("body"), F.lit('],"end":""}'))
     docs = distinct_documents(payloads.select(*DOCUMENT_KEY, "body"))
-    parsed = docs.select(*DOCUMENT_KEY, body.alias("_list"), provider(F.col("landing_key")).alias("provider"))
+    parsed = docs.select(*DOCUMENT_KEY, body.alias("_whole"), provider(F.col("landing_key")).alias("provider"))
+    alone = F.coalesce(F.json_object_keys("_whole") == F.array(F.lit("body"), F.lit("end")), F.lit(False))
+    parsed = evaluate_once(parsed.withColumn("_whole", F.when(alone, F.col("_whole"))))
+
+    def read(kind: str) -> tuple[Column, Column]:
+        """Whether the body is one JSON value, and that value."""
+        found = F.from_json("_whole", f"struct<body: array<{kind}>, end: string>", _JSON_OPTIONS)
+        return (F.size(found["body"]) == 1) & (found["end"] == ""), F.get(found["body"], F.lit(0))
+
+    def field_of(field: str, kind: str) -> Column:
+        single, value = read(f"struct<{field}: {kind}>")
+        return F.when(single, value[field])
 
     def array_of(source: str, field: str) -> Column:
-        # Read as the only element of a list, a body with anything after its end is malformed.
-        found = F.from_json("_list", f"array<struct<{field}: {_RECORDS}>>", _JSON_OPTIONS)
-        return F.when((F.col("provider") == source) & (F.size(found) == 1), F.get(found, F.lit(0))[field])
+        # What is no object among the records has neither a date nor a value.
+        no_fields = F.create_map().cast("map<string,string>")
+        mixed = F.transform(
+            field_of(field, "array<string>"), lambda r: F.coalesce(F.from_json(r, "map<string,string>", _JSON_OPTIONS), no_fields)
+        )
+        return F.when(F.col("provider") == source, F.coalesce(field_of(field, _RECORDS), mixed))
 
     parsed = evaluate_once(
         parsed.withColumn("_records", F.coalesce(array_of("fred", "observations"), array_of("alpha_vantage", "data")))
     )
     records = F.col("_records")
     # Only a body without its records is parsed again, to tell what is wrong with it.
-    any_json = F.size(F.from_json("_list", "array<string>", _JSON_OPTIONS)) == 1
-    is_json = records.isNotNull() | F.coalesce(any_json, F.lit(False))
+    is_json = records.isNotNull() | F.coalesce(read("string")[0], F.lit(False))
     has_value = F.exists(records, lambda r: F.map_contains_key(r, "value"))
     has_price = F.exists(records, lambda r: F.map_contains_key(r, "price"))
     commodity = F.col("provider") == "alpha_vantage"

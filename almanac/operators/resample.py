@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almanac.functions.dates import PERIOD_MONTHS, check_interval, period_end_of_start, period_start
@@ -34,18 +34,40 @@ def resample_last(
     interval = check_interval(interval)
     if interval == "daily":
         return df.select(*keys, date_col, value_col)
-    step = PERIOD_MONTHS[interval]
+    return _last_per_period(df, period_start(F.col(date_col), interval), F.lit(PERIOD_MONTHS[interval]), keys, date_col, value_col)
+
+
+def resample_each(
+    df: DataFrame,
+    interval_col: str,
+    keys: Sequence[str],
+    date_col: str = "date",
+    value_col: str = "value",
+) -> DataFrame:
+    """:func:`resample_last` with the interval of each group in ``interval_col``, one of ``keys``: monthly,
+    quarterly or yearly, in any case. All groups are resampled in one pass. Rows with another interval drop out."""
+    start, step = F.lit(None).cast("date"), F.lit(None).cast("int")
+    for interval, months in PERIOD_MONTHS.items():
+        chosen = F.lower(interval_col) == interval
+        start = F.when(chosen, period_start(F.col(date_col), interval)).otherwise(start)
+        step = F.when(chosen, months).otherwise(step)
+    return _last_per_period(df.where(step.isNotNull()), start, step, keys, date_col, value_col)
+
+
+def _last_per_period(
+    df: DataFrame, start: Column, step: Column, keys: Sequence[str], date_col: str, value_col: str
+) -> DataFrame:
+    """The last value of each period, which begins at ``start`` and lasts ``step`` months, and null
+    rows for empty periods. ``step`` may depend on ``keys``."""
     value = F.col(value_col)
     latest = F.max_by(value, F.when(value.isNotNull(), F.col(date_col)))
-    periods = df.groupBy(*keys, period_start(F.col(date_col), interval).alias("_start")).agg(
-        latest.alias(value_col)
-    )
+    periods = df.groupBy(*keys, start.alias("_start")).agg(latest.alias(value_col))
     periods = periods.withColumn("_next", F.lead("_start").over(Window.partitionBy(*keys).orderBy("_start")))
     nxt = F.col("_next")
     first_gap = F.add_months(F.col("_start"), step)
     gaps = F.when(
         nxt.isNotNull() & (first_gap < nxt),
-        F.sequence(first_gap, F.add_months(nxt, -step), F.make_interval(F.lit(0), F.lit(step))),
+        F.sequence(first_gap, F.add_months(nxt, -step), F.make_interval(F.lit(0), step)),
     ).otherwise(F.array().cast("array<date>"))
     rows = F.concat(
         F.array(F.struct(F.col("_start").alias("s"), value.alias("v"))),
@@ -55,7 +77,7 @@ def resample_last(
         periods.select(*keys, F.explode(rows).alias("_p"))
         .select(
             *keys,
-            period_end_of_start(F.col("_p.s"), interval).alias(date_col),
+            F.last_day(F.add_months(F.col("_p.s"), step - 1)).alias(date_col),
             F.col("_p.v").alias(value_col),
         )
     )

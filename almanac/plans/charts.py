@@ -1,22 +1,22 @@
 """Saved dashboard charts, all drawn in one job.
 
-Each chart has its own series, date range, interval and transformation. Charts share
-every scan and join: a chart is one more part of the series key, so charts cannot affect
-each other, and a chart that fails leaves the others alone.
+Each chart has its own series, date range, interval and transformation. A chart is one more part
+of the series key, so charts cannot affect each other, and one that fails leaves the others alone. The
+observations are read twice, for charts of daily values and for resampled ones, however many charts there
+are. Their points are written once, and all transformations start from those.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.functions.dates import INTERVALS
-from almanac.operators.resample import resample_last
+from almanac.operators.resample import resample_each
 from almanac.operators.sequential import first_value
 from almanac.operators.transforms import base_100, pct_change
 from almanac.plans.views import DISPLAY_UNITS, SERIES_KEYS
+from almanac.session import new_work_folder
 from almanac.sources.tables import read_table
 
 TRANSFORMATIONS = {"Absolute values": "absolute", "Base 100": "base100", "Percentage change": "pct_change"}
@@ -33,8 +33,9 @@ def chart_points(charts: DataFrame, chosen: DataFrame, observations: DataFrame,
     series = chosen.distinct().join(known, "chart_id").join(indicators.select("indicator_id", *SERIES_KEYS), "indicator_id")
     points = observations.join(series, "indicator_id").where("date between start_date and end_date")
     keys = ["chart_id", "transformation", *SERIES_KEYS]
-    parts = [resample_last(points.where(F.col("resample_interval") == i.capitalize()), i, keys) for i in INTERVALS]
-    return reduce(DataFrame.unionByName, parts)
+    daily = points.where("resample_interval = 'Daily'").select(*keys, "date", "value")
+    resampled = resample_each(points, "resample_interval", [*keys, "resample_interval"])
+    return daily.unionByName(resampled.select(*keys, "date", "value"))
 
 
 def zero_base_charts(points: DataFrame) -> DataFrame:
@@ -66,7 +67,9 @@ def draw_charts(points: DataFrame) -> DataFrame:
 
 def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = ("saved_charts", "saved_chart_series", "observations", "indicators")
-    return chart_points(*(read_table(spark, tables_dir, name) for name in names))
+    path = f"{new_work_folder(spark, 'charts')}/points"
+    chart_points(*(read_table(spark, tables_dir, name) for name in names)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def view_selected_series(spark: SparkSession, tables_dir: str) -> DataFrame:

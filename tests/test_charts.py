@@ -62,3 +62,12 @@ def test_each_chart_equals_its_own_view(spark, sf001):
         own = drawn[drawn.chart_id == chart_id]
         found = {(r.date, r.indicator_symbol, r.indicator_name): (r.value, None if r.chart_value != r.chart_value else r.chart_value) for r in own.itertuples()}
         assert found == expected
+
+
+def test_observations_are_read_twice_for_all_charts(spark, sf001):
+    names = ("saved_charts", "saved_chart_series", "observations", "indicators")
+    points = chart_points(*(read_table(spark, sf001, name) for name in names))
+    plan = points._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("/observations.parquet") == 2
+    drawn = view_selected_series(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "/observations.parquet" not in drawn
