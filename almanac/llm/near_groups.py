@@ -1,7 +1,8 @@
 """Groups of similar texts: families of candidates, dealt to tiles of bounded size.
 
-Each item brings band keys, hashes that similar items share with high probability. Items
-that share a key form a family. A family's texts are dealt to tiles of bounded size, and
+Each item brings band keys, hashes that similar items share with high probability, and a sketch
+of 64 bits, of which similar items have most in common. Items that share a key and have similar sketches
+form a family, so chance matches do not chain unrelated items together. A family's texts are dealt to tiles of bounded size, and
 only pairs in a tile are compared, exactly. A family too large for one tile first spreads
 over several, each with the same few anchor items, which connects the bulk of it; only the
 items left outside its main component then meet every tile.
@@ -22,6 +23,11 @@ from almanac.llm.tables import written
 
 TILE_BYTES = 8 << 20
 SIZE_BAND = 1.3
+#: Items of one key are compared by sketch if there are at most this many; else all go to one family.
+PAIRED = 16
+#: Bits in which the sketches of similar items may differ. Of 64 bits, two items at a similarity of 0.8
+#: differ in about 6, and unrelated ones that share a key in about 25.
+SKETCH_DISTANCE = 20
 
 Sets = Callable[[pa.Array], Iterator[np.ndarray]]
 
@@ -34,6 +40,12 @@ def band_keys(lows: np.ndarray, bands: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def sketches(lows: np.ndarray) -> np.ndarray:
+    """64 bits per item, one from each of its first 64 min-hashes."""
+    bits = (mix(lows[:, :64] + np.uint64(7)) & np.uint64(1)).astype(np.uint8)
+    return np.packbits(bits, axis=1).view(np.int64)[:, 0]
+
+
 def _bitmaps(sets: list[np.ndarray], words: int) -> np.ndarray:
     """One row of ``words`` 64-bit words per set, with a bit for each element's hash."""
     rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -96,16 +108,53 @@ def _tile_links(sets_of: Sets, threshold: int):
     return link
 
 
+def _bucket_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links (a, b) between items of each key, from rows (key, id, sketch) sorted by key: between those with
+    similar sketches, or in a large bucket from its first item to all others."""
+    held = np.empty((3, 0), dtype=np.int64)  # rows of the last key
+    hub = None  # that key, if its bucket is already known to be large
+
+    def links(rows: np.ndarray) -> pa.RecordBatch:
+        key, item, sketch = rows
+        starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.zeros(0, dtype=np.int64)
+        sizes = np.diff(np.append(starts, len(key)))
+        size, first = np.repeat(sizes, sizes), np.repeat(item[starts], sizes)
+        large = (size > PAIRED) | (key == hub if hub is not None else False)
+        found = [(first[large], item[large])]
+        at = np.flatnonzero(~large & (size > 1))
+        for step in range(1, PAIRED):
+            at = at[at + step < len(key)]
+            at = at[key[at + step] == key[at]]
+            near = at[np.bitwise_count((sketch[at] ^ sketch[at + step]).view(np.uint64)) <= SKETCH_DISTANCE]
+            found.append((item[near], item[near + step]))
+        a, b = (np.concatenate(x) for x in zip(*found, strict=True))
+        other = a != b
+        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)[other]), pa.array(np.maximum(a, b)[other])], names=["a", "b"])
+
+    for batch in batches:
+        rows = np.concatenate([held, [batch.column(k).to_numpy() for k in range(3)]], axis=1)
+        if not rows.shape[1]:
+            continue
+        last = int(np.searchsorted(rows[0], rows[0, -1]))
+        yield links(rows[:, :last])
+        held, hub = rows[:, last:], hub if last == 0 else None
+        if held.shape[1] > PAIRED:
+            hub = held[0, 0]
+            yield links(held)
+            held = held[:, :1]
+    yield links(held)
+
+
 def _families(items: DataFrame) -> DataFrame:
-    """(id, family) of the items that share a band key with another."""
-    keyed = items.select("id", F.explode("keys").alias("key")).repartition("key")
-    shared = keyed.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b")
-    links = keyed.join(shared.select("key", "a"), "key").select("a", F.col("id").alias("b")).where("a < b")
+    """(id, family) of the items that share a band key with another that looks similar."""
+    keyed = items.select(F.explode("keys").alias("key"), "id", "sketch").repartition("key").sortWithinPartitions("key")
+    links = keyed.mapInArrow(_bucket_links, "a long, b long")
     return connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("family"))
 
 
 def similar_pairs(
     items: DataFrame,
+    sizes: DataFrame,
     fetch: Callable[[DataFrame], DataFrame],
     sets_of: Sets,
     threshold: int,
@@ -113,12 +162,12 @@ def similar_pairs(
 ) -> DataFrame:
     """Links (a, b) that connect what pairs of ``threshold`` percent similarity connect.
 
-    ``items`` has id (of any type with an order, unique), n_bytes and keys. ``fetch`` adds the
-    column text to a table with the column id; ``sets_of`` turns texts into sorted sets.
+    ``items`` has id (long), keys and sketch; an id may have several rows. ``sizes`` has id, unique, and
+    n_bytes of the items to compare. ``fetch`` adds the column text to a table with the column id;
+    ``sets_of`` turns texts into sorted sets.
     """
-    kind = items.schema["id"].dataType.simpleString()
     link = _tile_links(sets_of, threshold)
-    members = written(_families(items).join(items.select("id", "n_bytes"), "id"), "families")
+    members = written(_families(items).join(sizes, "id"), "families")
     mark = F.xxhash64("id")
     families = members.groupBy("family").agg(
         F.greatest(F.ceil(F.sum("n_bytes") / tile_bytes), F.lit(1)).alias("tiles"),
@@ -135,7 +184,7 @@ def similar_pairs(
         F.explode(F.when(F.array_contains("anchors", F.col("id")), every).otherwise(F.array(home))).alias("tile"),
     )
     texts = fetch(dealt.select("id", "family", "tile"))
-    links = written(texts.groupBy("family", "tile").applyInArrow(link, f"a {kind}, b {kind}"), "links")
+    links = written(texts.groupBy("family", "tile").applyInArrow(link, "a long, b long"), "links")
 
     wide = dealt.where("tiles > 1 and tile = home").drop("tile")
     if wide.isEmpty():
@@ -153,5 +202,5 @@ def similar_pairs(
     row = F.pmod(F.xxhash64("id", F.lit(1)), F.greatest("rows", F.lit(1)))
     seeds = wide.where("seed").select("id", "family", F.explode(every).alias("home"), row.alias("row"), "seed")
     meeting = meeting.unionByName(seeds).groupBy("id", "family", "home", "row").agg(F.max("seed").alias("seed"))
-    across = fetch(meeting).groupBy("family", "home", "row").applyInArrow(link, f"a {kind}, b {kind}")
+    across = fetch(meeting).groupBy("family", "home", "row").applyInArrow(link, "a long, b long")
     return links.unionByName(across)

@@ -3,9 +3,10 @@
 Two documents link when the Jaccard similarity of their sets is at least the threshold.
 
 1. One scan gives each document's set size, a fingerprint of the set, and 32 band keys of
-   three min-hashes each. Equal sets link by fingerprint, and only one of each goes on.
-2. Documents that share a band key are dealt to common tiles. Two documents at similarity
-   0.8 share no key with a probability of about 1e-10.
+   three min-hashes each, with a sketch. Equal sets link by fingerprint, and only one of each goes on.
+2. Documents that share a band key and have similar sketches are dealt to common tiles. Two documents
+   at similarity 0.8 share no key with a probability of about 1e-10, and have too different sketches with
+   one of about 1e-7.
 3. In a tile, documents are banded by set size, so that only sizes that allow the threshold
    meet. Hashed bitmaps bound the overlap of two sets from above by counting bits; only pairs
    that pass are intersected exactly, as sorted arrays. Pairs already connected are skipped,
@@ -23,14 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.llm.components import connected_components
-from almanac.llm.near_groups import TILE_BYTES, band_keys, similar_pairs
+from almanac.llm.near_groups import TILE_BYTES, band_keys, similar_pairs, sketches
 from almanac.llm.shingles import mix, shingle_sets
 from almanac.llm.tables import read, written
 
 BANDS, ROWS = 32, 3
 
 _MULTIPLIERS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
-_FEATURES = "doc_id long, n_bytes long, n_shingles long, set_hash binary, keys array<long>"
+_FEATURES = "doc_id long, n_bytes long, n_shingles long, set_hash binary, keys array<long>, sketch long"
 
 
 def _min_hashes(shingles: np.ndarray) -> np.ndarray:
@@ -44,12 +45,14 @@ def _min_hashes(shingles: np.ndarray) -> np.ndarray:
 def _features(size: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, prints, keys = [], [], []
+            counts, prints, keys, marks = [], [], [], []
             for shingles in shingle_sets(batch.column(1), size):
                 counts.append(len(shingles))
                 sums = (shingles.sum(), mix(shingles ^ np.uint64(len(shingles))).sum())
                 prints.append(np.array(sums, dtype=np.uint64).tobytes())
-                keys.append(band_keys(_min_hashes(shingles)[None], BANDS)[0] if len(shingles) else None)
+                lows = _min_hashes(shingles)[None]
+                keys.append(band_keys(lows, BANDS)[0] if len(shingles) else None)
+                marks.append(sketches(lows)[0])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
@@ -57,8 +60,9 @@ def _features(size: int):
                     pa.array(counts, pa.int64()),
                     pa.array(prints, pa.binary()),
                     pa.array(keys, pa.list_(pa.int64())),
+                    pa.array(marks, pa.int64()),
                 ],
-                names=["doc_id", "n_bytes", "n_shingles", "set_hash", "keys"],
+                names=["doc_id", "n_bytes", "n_shingles", "set_hash", "keys", "sketch"],
             )
 
     return scan
@@ -88,15 +92,14 @@ def similar_document_groups(
     known = features.where("doc_id is not null and n_shingles > 0")
     equal = known.groupBy("n_shingles", "set_hash").agg(F.min("doc_id").alias("a"))
     same = known.join(equal, ["n_shingles", "set_hash"]).where("a < doc_id").select("a", F.col("doc_id").alias("b"))
-    # One row for each set, and for each doc_id: rows that repeat an id are one item with all their keys.
+    # One row for each set. Rows that repeat an id are one item with all their keys.
     firsts = known.join(equal.withColumnRenamed("a", "doc_id"), ["n_shingles", "set_hash", "doc_id"])
-    items = firsts.groupBy(F.col("doc_id").alias("id")).agg(
-        F.sum("n_bytes").alias("n_bytes"), F.flatten(F.collect_set("keys")).alias("keys")
-    )
+    items = firsts.select(F.col("doc_id").alias("id"), "keys", "sketch", "n_bytes")
+    sizes = items.groupBy("id").agg(F.sum("n_bytes").alias("n_bytes"))
     texts = docs.withColumnRenamed("doc_id", "id")
     # Candidates are a share of all documents, so texts are always dealt by id, at any size.
     links = similar_pairs(
-        items, lambda ids: texts.join(ids.hint("merge"), "id"), lambda t: shingle_sets(t, size), threshold, tile_bytes
+        items, sizes, lambda ids: texts.join(ids.hint("merge"), "id"), lambda t: shingle_sets(t, size), threshold, tile_bytes
     )
     groups = connected_components(links.unionByName(same)).withColumnRenamed("node", "doc_id")
     return features.join(groups, "doc_id", "left").select(

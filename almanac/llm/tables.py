@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
-from almanac.session import new_work_folder
+from almanac.session import new_work_folder, remove_work_table
 from almanac.sources.tables import table_path
 
+_temporary: list[str] = []
+
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Table ``name`` of a tables folder, with the columns it has."""
@@ -19,5 +24,15 @@ def written(frame: DataFrame, purpose: str) -> DataFrame:
     when later joins are planned."""
     spark = frame.sparkSession
     path = f"{new_work_folder(spark, purpose)}/table"
+    _temporary.append(path)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`written` makes within, once what they are for is written."""
+    before = len(_temporary)
+    yield
+    while len(_temporary) > before:
+        remove_work_table(spark, _temporary.pop())
