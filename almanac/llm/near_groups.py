@@ -3,7 +3,7 @@
 Each item brings band keys, hashes that similar items share with high probability, and a sketch
 of 64 bits, of which similar items have most in common. Items that share a key and have similar sketches
 form a family, so chance matches do not chain unrelated items together. A family's texts are dealt to tiles of bounded size, and
-only pairs in a tile are compared, exactly. A family too large for one tile first spreads
+only pairs in a tile are compared, exactly. Small families share a task's group, where each is compared by itself. A family too large for one tile first spreads
 over several, each with the same few anchor items, which connects the bulk of it; only the
 items left outside its main component then meet every tile.
 """
@@ -11,6 +11,7 @@ items left outside its main component then meet every tile.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,10 @@ from almanac.llm.tables import written
 
 TILE_BYTES = 8 << 20
 SIZE_BAND = 1.3
-#: Items of one key are compared by sketch if there are at most this many; else all go to one family.
+#: In buckets of up to so many items, all pairs of similar sketches are links; in larger ones, links join what they connect.
 PAIRED = 16
+#: Items of one key are compared by sketch if there are at most this many; else all go to one family.
+SKETCHED = 4096
 #: Bits in which the sketches of similar items may differ. Of 64 bits, two items at a similarity of 0.8
 #: differ in about 6, and unrelated ones that share a key in about 25.
 SKETCH_DISTANCE = 20
@@ -99,18 +102,38 @@ def similar_links(sets: list[np.ndarray], threshold: int, seeds: np.ndarray | No
 
 def _tile_links(sets_of: Sets, threshold: int):
     def link(table: pa.Table) -> pa.Table:
-        ids = table.column("id").combine_chunks()
+        table = table.sort_by("family")
+        ids, family = table.column("id").combine_chunks(), table.column("family").to_numpy()
         seeds = table.column("seed").to_numpy() if "seed" in table.column_names else None
-        links = similar_links(list(sets_of(table.column("text"))), threshold, seeds)
+        sets = list(sets_of(table.column("text")))
+        edges = [0, *(np.flatnonzero(family[1:] != family[:-1]) + 1).tolist(), len(family)]
+        links = []
+        for begin, end in pairwise(edges):
+            found = similar_links(sets[begin:end], threshold, None if seeds is None else seeds[begin:end])
+            links += [(begin + i, begin + j) for i, j in found]
         a, b = (ids.take(pa.array([pair[k] for pair in links], pa.int64())) for k in (0, 1))
         return pa.table({"a": a, "b": b})
 
     return link
 
 
+def _sketch_groups(sketch: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """(an item, others) for each group of items that similar sketches connect."""
+    rest = np.arange(len(sketch))
+    while len(rest) > 1:
+        first, rest = int(rest[0]), rest[1:]
+        reached = [first]
+        while reached and len(rest):
+            near = np.bitwise_count(sketch[rest] ^ sketch[reached.pop()]) <= SKETCH_DISTANCE
+            if near.any():
+                yield first, rest[near]
+                reached += rest[near].tolist()
+                rest = rest[~near]
+
+
 def _bucket_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links (a, b) between items of each key, from rows (key, id, sketch) sorted by key: between those with
-    similar sketches, or in a large bucket from its first item to all others."""
+    similar sketches, or in a bucket too large for that from its first item to all others."""
     held = np.empty((3, 0), dtype=np.int64)  # rows of the last key
     hub = None  # that key, if its bucket is already known to be large
 
@@ -119,9 +142,13 @@ def _bucket_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.zeros(0, dtype=np.int64)
         sizes = np.diff(np.append(starts, len(key)))
         size, first = np.repeat(sizes, sizes), np.repeat(item[starts], sizes)
-        large = (size > PAIRED) | (key == hub if hub is not None else False)
+        large = (size > SKETCHED) | (key == hub if hub is not None else False)
         found = [(first[large], item[large])]
-        at = np.flatnonzero(~large & (size > 1))
+        for start in starts[(sizes > PAIRED) & ~large[starts]].tolist():
+            bucket = item[start : start + size[start]]
+            for one, others in _sketch_groups(sketch[start : start + size[start]].view(np.uint64)):
+                found.append((np.full(len(others), bucket[one]), bucket[others]))
+        at = np.flatnonzero(~large & (size > 1) & (size <= PAIRED))
         for step in range(1, PAIRED):
             at = at[at + step < len(key)]
             at = at[key[at + step] == key[at]]
@@ -138,7 +165,7 @@ def _bucket_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         last = int(np.searchsorted(rows[0], rows[0, -1]))
         yield links(rows[:, :last])
         held, hub = rows[:, last:], hub if last == 0 else None
-        if held.shape[1] > PAIRED:
+        if held.shape[1] > SKETCHED:
             hub = held[0, 0]
             yield links(held)
             held = held[:, :1]
@@ -174,17 +201,21 @@ def similar_pairs(
         F.array(F.min("id"), F.max("id"), F.min_by("id", mark), F.max_by("id", mark)).alias("anchors"),
     )
     home = F.pmod(mark, F.col("tiles"))
+    # Families of one tile are packed by hash, to about a quarter of a tile's bytes; others have their tiles to themselves.
+    packs = 4 * (members.agg(F.sum("n_bytes")).first()[0] or 0) // tile_bytes + 1
+    pack = F.when(F.col("tiles") == 1, F.pmod(F.xxhash64("family"), F.lit(packs))).otherwise(F.col("family"))
     every = F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)
     dealt = members.join(families, "family").select(
         "id",
         "family",
         "tiles",
         "n_bytes",
+        pack.alias("pack"),
         home.alias("home"),
         F.explode(F.when(F.array_contains("anchors", F.col("id")), every).otherwise(F.array(home))).alias("tile"),
     )
-    texts = fetch(dealt.select("id", "family", "tile"))
-    links = written(texts.groupBy("family", "tile").applyInArrow(link, "a long, b long"), "links")
+    texts = fetch(dealt.select("id", "family", "tiles", "pack", "tile"))
+    links = written(texts.groupBy("tiles", "pack", "tile").applyInArrow(link, "a long, b long"), "links")
 
     wide = dealt.where("tiles > 1 and tile = home").drop("tile")
     if wide.isEmpty():
