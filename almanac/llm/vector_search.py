@@ -36,8 +36,16 @@ def whole_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
     return known.select(F.col("vec_id").cast("long").alias("vec_id"), whole.alias("v"))
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+def _matrix(column: pa.Array, width: int) -> np.ndarray:
+    """One row of ``width`` components per vector: shorter vectors end in zeros, longer ones are cut."""
+    values = column.flatten().to_numpy(zero_copy_only=False)
+    lengths = column.value_lengths().to_numpy(zero_copy_only=False)
+    if (lengths == width).all():
+        return values.reshape(len(column), width)
+    place = np.arange(len(values)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    found = np.zeros((len(column), width))
+    found[np.arange(width) < lengths[:, None]] = values[place < width]
+    return found
 
 
 class _Queries:
@@ -59,7 +67,7 @@ class _Queries:
             ids = batch.column(0).to_numpy()
             for at in range(0, len(ids), ROW_BLOCK):
                 some = ids[at : at + ROW_BLOCK]
-                found = (self.vectors @ _matrix(batch.column(1).slice(at, ROW_BLOCK)).T).astype(np.int64)
+                found = (self.vectors @ _matrix(batch.column(1).slice(at, ROW_BLOCK), self.vectors.shape[1]).T).astype(np.int64)
                 found[self.ids[:, None] == some[None, :]] = np.iinfo(np.int64).min
                 yield some, found
 
@@ -121,8 +129,9 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's ``k`` highest inner products, or all where there
     are fewer; ties go to the smaller vec_id.
 
-    Both tables have vec_id and v, whole numbers of one length, as ``whole_vectors`` gives them;
-    a query never matches a row with its own id. Scores are exact below 2**53. Rows that repeat a
+    Both tables have vec_id and v, whole numbers, as ``whole_vectors`` gives them. Of two vectors of
+    different lengths, the shorter counts as if it ended in zeros; an empty one scores 0. A query
+    never matches a row with its own id. Scores are exact below 2**53. Rows that repeat a
     vec_id each count as candidates; a query that repeats is asked once. Without queries or other
     rows there is no match.
     """
@@ -134,7 +143,8 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     rows = queries.select("vec_id", "v").dropDuplicates(["vec_id"]).toLocalIterator()
     while block := list(islice(rows, QUERY_BLOCK)):
         ids = np.array([r.vec_id for r in block], dtype=np.int64)
-        q = _Queries(ids, np.array([r.v for r in block], dtype=np.float64), longest, k)
+        asked = _matrix(pa.array([r.v for r in block], pa.list_(pa.float64())), max(len(r.v) for r in block))
+        q = _Queries(ids, asked, longest, k)
         while not q.exact:
             counted = vectors.mapInArrow(_histogram(spark.sparkContext.broadcast(q)), "bin long, n long")
             counts = np.zeros(len(ids) * BINS, dtype=np.int64)

@@ -32,3 +32,14 @@ def test_matches_brute_force_with_ties_and_odd_rows(spark):
         assert {tuple(r) for r in found.collect()} == plain(rows, 20, k)
     assert top_matches(vectors.limit(0), vectors.limit(0), 5).count() == 0
     assert top_matches(vectors, vectors.limit(0), 5).count() == 0
+
+
+def test_vectors_of_different_lengths(spark):
+    rng = random.Random(5)
+    rows = [(i, [float(rng.randint(-3, 3)) for _ in range(i % 5)]) for i in range(90)]
+    vectors = whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    padded = [(i, v + [0.0] * (4 - len(v))) for i, v in rows]
+    # Multiples of 20 are all empty vectors; multiples of 7 have every length.
+    for every in (20, 7):
+        found = top_matches(vectors, vectors.where(f"vec_id % {every} = 0"), 6)
+        assert {tuple(r) for r in found.collect()} == plain(padded, every, 6)
