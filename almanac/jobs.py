@@ -12,14 +12,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almanac.plans import charts, cleaning, history, ingest, loading, profiles, recovery, views
+from almanac.plans import charts, cleaning, history, ingest, loading, monitoring, profiles, recovery, views
 from almanac.streaming import refresh
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 JOBS: dict[str, Job] = {
     name.removesuffix("_job"): function
-    for module in (views, charts, profiles, cleaning, loading, ingest, recovery, history, refresh)
+    for module in (views, charts, profiles, cleaning, loading, ingest, recovery, history, monitoring, refresh)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__
     and not name.startswith("_")

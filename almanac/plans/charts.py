@@ -15,8 +15,10 @@ from almanac.functions.dates import INTERVALS
 from almanac.operators.resample import resample_each
 from almanac.operators.sequential import first_value
 from almanac.operators.transforms import base_100, pct_change
+from almanac.plans.ingest import run_ingest, store_from_tables
 from almanac.plans.views import DISPLAY_UNITS, SERIES_KEYS
-from almanac.session import new_work_folder
+from almanac.session import new_work_folder, remove_work_table
+from almanac.sources.store import SeriesStore
 from almanac.sources.tables import read_table
 
 TRANSFORMATIONS = {"Absolute values": "absolute", "Base 100": "base100", "Percentage change": "pct_change"}
@@ -65,6 +67,44 @@ def draw_charts(points: DataFrame) -> DataFrame:
     )
 
 
+def chart_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Points that two drawings of the same charts do not share: ``added``, ``removed`` or ``changed``, with
+    both values. Values that differ by at most one part in 1e9 are equal."""
+    keys = ["chart_id", "date", "indicator_symbol", "indicator_name"]
+
+    def side(drawn: DataFrame, name: str) -> DataFrame:
+        return drawn.select(*keys, F.col("display_unit").alias(f"{name}_unit"), F.col("chart_value").alias(f"{name}_value"), F.lit(True).alias(name))
+
+    old, new = F.col("old_value"), F.col("new_value")
+    apart = (F.abs(new - old) > F.greatest(F.abs(old), F.abs(new)) * 1e-9) | (old.isNull() != new.isNull())
+    change = (
+        F.when(F.col("old").isNull(), F.lit("added"))
+        .when(F.col("new").isNull(), F.lit("removed"))
+        .when(apart | ~F.col("old_unit").eqNullSafe(F.col("new_unit")), F.lit("changed"))
+    )
+    both = side(before, "old").join(side(after, "new"), keys, "full")
+    return both.select(*keys, change.alias("change"), "old_value", "new_value").where("change is not null")
+
+
+def refresh_charts(store: SeriesStore, charts: DataFrame, chosen: DataFrame, catalog: DataFrame, payloads: DataFrame, folder: str) -> DataFrame:
+    """Run the nightly ingest, draw every chart again into ``{folder}/charts``, and return what changed.
+
+    The drawing from before is written first, from the store as it was. Series that the ingest adds take no part."""
+    spark = store.spark
+    stored = store.indicators().select("indicator_id")
+    chosen = chosen.join(stored, "indicator_id", "left_semi")
+
+    def draw(name: str) -> DataFrame:
+        chart_points(charts, chosen, store.observations(), store.indicators()).write.parquet(f"{folder}/{name}-points")
+        draw_charts(spark.read.parquet(f"{folder}/{name}-points")).write.parquet(f"{folder}/{name}")
+        remove_work_table(spark, f"{folder}/{name}-points")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    before = draw("charts-before")
+    run_ingest(spark, store, catalog, payloads)
+    return chart_changes(before, draw("charts"))
+
+
 def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = ("saved_charts", "saved_chart_series", "observations", "indicators")
     path = f"{new_work_folder(spark, 'charts')}/points"
@@ -80,3 +120,10 @@ def view_selected_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 def failed_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saved Base 100 charts that cannot be drawn, with the series whose first value is zero."""
     return zero_base_charts(_points(spark, tables_dir))
+
+
+def refresh_saved_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points of saved charts that the nightly ingest changes, adds or removes, in a copy of the stored tables."""
+    names = ("saved_charts", "saved_chart_series", "series_catalog", "payloads")
+    tables = (read_table(spark, tables_dir, name) for name in names)
+    return refresh_charts(store_from_tables(spark, tables_dir), *tables, new_work_folder(spark, "chart-refresh"))

@@ -89,6 +89,30 @@ def zero_bases(observations: DataFrame, indicators: DataFrame) -> DataFrame:
     )
 
 
+def correlations(observations: DataFrame, indicators: DataFrame) -> DataFrame:
+    """Pearson's coefficient of the quarterly percentage changes of every two series with changes in at
+    least two common quarters: ``indicator_id_a, indicator_id_b, quarters, correlation``.
+
+    Series shrink to one value a quarter before they meet, so the pairs do not grow with how often a series is
+    observed. Changes are divided as decimals: equal ones stay equal, and a series that always changes by
+    the same rate has no correlation (null) instead of one made of rounding errors."""
+    quarter = (F.year("date") * 4 + F.quarter("date")).alias("quarter")
+    closes = observations.groupBy("indicator_id", quarter).agg(F.max_by("value", "date").alias("value"))
+    closes = closes.join(indicators.select("indicator_id"), "indicator_id", "left_semi")
+    before = closes.select("indicator_id", (F.col("quarter") + 1).alias("quarter"), F.col("value").alias("_before"))
+    changes = closes.join(before.where("_before != 0"), ["indicator_id", "quarter"]).select(
+        "indicator_id", "quarter", ((F.col("value") / F.col("_before") - 1) * 100).cast("double").alias("change")
+    )
+    a, b = (changes.select("quarter", *(F.col(c).alias(f"{c}_{side}") for c in ("indicator_id", "change"))) for side in "ab")
+    pairs = a.join(b, "quarter").where("indicator_id_a < indicator_id_b").groupBy("indicator_id_a", "indicator_id_b")
+    varies = [F.min(f"change_{side}") < F.max(f"change_{side}") for side in "ab"]
+    # corr() itself fails for a series without variation.
+    coefficient = F.try_divide(F.covar_pop("change_a", "change_b"), F.stddev_pop("change_a") * F.stddev_pop("change_b"))
+    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), coefficient))
+    found = pairs.agg(F.count("*").alias("quarters"), F.when(varies[0] & varies[1], bounded).alias("correlation"))
+    return found.where("quarters >= 2")
+
+
 def orphans(observations: DataFrame, indicators: DataFrame) -> DataFrame:
     """Observations whose series id is null or has no dimension row."""
     return observations.join(indicators.select("indicator_id"), "indicator_id", "left_anti").select(
@@ -137,3 +161,8 @@ def orphan_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def list_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored series ordered by name, with its list position."""
     return indicator_listing(read_table(spark, tables_dir, "indicators"))
+
+
+def series_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the quarterly changes of every two stored series move together."""
+    return correlations(read_table(spark, tables_dir, "observations"), read_table(spark, tables_dir, "indicators"))

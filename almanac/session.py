@@ -23,6 +23,8 @@ SESSION_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # A map built from pairs that repeat a key keeps the last one.
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
+    # So does a parsed JSON object.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
