@@ -42,10 +42,9 @@ def without_copies(payloads: DataFrame) -> DataFrame:
     Of rows read from files, only keys and row addresses are shuffled, to find the documents that have
     copies. Those few are written down first, so that Spark knows their size and can broadcast them.
     Rows that do not come straight from files have no address and are shuffled whole."""
-    try:
-        placed = payloads.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("_place"))
-    except AnalysisException:
+    if "_metadata#" not in payloads._jdf.queryExecution().analyzed().metadataOutput().toString():
         return payloads.dropDuplicates(DOCUMENT_KEY)
+    placed = payloads.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("_place"))
     copied = placed.groupBy(*DOCUMENT_KEY).agg(F.min("_place").alias("_first"), F.count("*").alias("_rows")).where("_rows > 1")
     path = f"{new_work_folder(payloads.sparkSession, 'copies')}/first"
     copied.select(F.col("landing_key").alias("_key"), F.col("fetched_at").alias("_at"), "_first").write.parquet(path)
