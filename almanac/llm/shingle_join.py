@@ -31,7 +31,7 @@ from almanac.llm.tables import read, written
 BANDS, ROWS = 32, 3
 
 _MULTIPLIERS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
-_FEATURES = "doc_id long, n_bytes long, n_shingles long, set_hash binary, keys array<long>, sketch long"
+_FEATURES = "doc_id long, n_bytes long, n_shingles long, set_hash binary, keys array<long>, sketch long, sketch_2 long"
 
 
 def _min_hashes(shingles: np.ndarray) -> np.ndarray:
@@ -52,7 +52,7 @@ def _features(size: int):
                 prints.append(np.array(sums, dtype=np.uint64).tobytes())
                 lows = _min_hashes(shingles)[None]
                 keys.append(band_keys(lows, BANDS)[0] if len(shingles) else None)
-                marks.append(sketches(lows)[0])
+                marks.append(sketches(lows)[:, 0])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
@@ -60,9 +60,9 @@ def _features(size: int):
                     pa.array(counts, pa.int64()),
                     pa.array(prints, pa.binary()),
                     pa.array(keys, pa.list_(pa.int64())),
-                    pa.array(marks, pa.int64()),
+                    *(pa.array([mark[k] for mark in marks], pa.int64()) for k in range(2)),
                 ],
-                names=["doc_id", "n_bytes", "n_shingles", "set_hash", "keys", "sketch"],
+                names=["doc_id", "n_bytes", "n_shingles", "set_hash", "keys", "sketch", "sketch_2"],
             )
 
     return scan
@@ -94,7 +94,7 @@ def similar_document_groups(
     same = known.join(equal, ["n_shingles", "set_hash"]).where("a < doc_id").select("a", F.col("doc_id").alias("b"))
     # One row for each set. Rows that repeat an id are one item with all their keys.
     firsts = known.join(equal.withColumnRenamed("a", "doc_id"), ["n_shingles", "set_hash", "doc_id"])
-    items = firsts.select(F.col("doc_id").alias("id"), "keys", "sketch", "n_bytes")
+    items = firsts.select(F.col("doc_id").alias("id"), "keys", "sketch", "sketch_2", "n_bytes")
     sizes = items.groupBy("id").agg(F.sum("n_bytes").alias("n_bytes"))
     texts = docs.withColumnRenamed("doc_id", "id")
     # Candidates are a share of all documents, so texts are always dealt by id, at any size.
