@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.functions.dates import month_end, quarter_end, year_end
+from almanac.operators.correlation import pairwise_correlations
 from almanac.operators.ordering import with_global_position
 from almanac.operators.resample import gap_periods
 from almanac.sources.tables import read_table
@@ -101,16 +102,10 @@ def correlations(observations: DataFrame, indicators: DataFrame) -> DataFrame:
     closes = closes.join(indicators.select("indicator_id"), "indicator_id", "left_semi")
     before = closes.select("indicator_id", (F.col("quarter") + 1).alias("quarter"), F.col("value").alias("_before"))
     changes = closes.join(before.where("_before != 0"), ["indicator_id", "quarter"]).select(
-        "indicator_id", "quarter", ((F.col("value") / F.col("_before") - 1) * 100).cast("double").alias("change")
+        F.col("indicator_id").alias("id"), F.col("quarter").alias("period"), ((F.col("value") / F.col("_before") - 1) * 100).cast("double").alias("value")
     )
-    a, b = (changes.select("quarter", *(F.col(c).alias(f"{c}_{side}") for c in ("indicator_id", "change"))) for side in "ab")
-    pairs = a.join(b, "quarter").where("indicator_id_a < indicator_id_b").groupBy("indicator_id_a", "indicator_id_b")
-    varies = [F.min(f"change_{side}") < F.max(f"change_{side}") for side in "ab"]
-    # corr() itself fails for a series without variation.
-    coefficient = F.try_divide(F.covar_pop("change_a", "change_b"), F.stddev_pop("change_a") * F.stddev_pop("change_b"))
-    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), coefficient))
-    found = pairs.agg(F.count("*").alias("quarters"), F.when(varies[0] & varies[1], bounded).alias("correlation"))
-    return found.where("quarters >= 2")
+    found = pairwise_correlations(changes)
+    return found.select(F.col("a").alias("indicator_id_a"), F.col("b").alias("indicator_id_b"), F.col("periods").alias("quarters"), "correlation")
 
 
 def orphans(observations: DataFrame, indicators: DataFrame) -> DataFrame:
