@@ -53,6 +53,19 @@ def without_copies(payloads: DataFrame) -> DataFrame:
     return placed.join(first, same, "left").where("_first is null or _first = _place").select(payloads.columns)
 
 
+def chosen_rows(payloads: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``payloads`` whose values in the columns of ``keys`` are among ``keys``.
+
+    The keys are written down first: Spark then knows their size and can broadcast them, and bodies stay
+    where they are read. Rows keep their addresses, by which :func:`without_copies` finds copies."""
+    path = f"{new_work_folder(payloads.sparkSession, 'chosen')}/keys"
+    keys.distinct().write.parquet(path)
+    known = payloads.sparkSession.read.parquet(path)
+    known = known.select(*(F.col(c).alias(f"_chosen_{c}") for c in known.columns))
+    same = [F.col(c) == F.col(f"_chosen_{c}") for c in keys.columns]
+    return payloads.join(known, same, "left_semi")
+
+
 def distinct_documents(payloads: DataFrame) -> DataFrame:
     """One row per document, in enough parts for every core.
 
@@ -76,11 +89,7 @@ def latest_documents(payloads: DataFrame, as_of: dt.datetime | None = None) -> D
     if as_of is not None:
         docs = docs.where(F.col("fetched_at") <= F.lit(as_of))
     newest = docs.groupBy("landing_key").agg(F.max("fetched_at").alias("fetched_at"))
-    return (
-        docs.join(newest, DOCUMENT_KEY, "left_semi")
-        .dropDuplicates(DOCUMENT_KEY)
-        .select("landing_key", "fetched_at", "body")
-    )
+    return without_copies(chosen_rows(docs, newest)).select("landing_key", "fetched_at", "body")
 
 
 def scan_routed(catalog: DataFrame, payloads: DataFrame, routes: tuple[str, ...]) -> DataFrame:
@@ -88,7 +97,7 @@ def scan_routed(catalog: DataFrame, payloads: DataFrame, routes: tuple[str, ...]
     a document: ``catalog_pos, landing_key, fetched_at, body``."""
     wanted = routed_catalog(catalog).where(F.col("route").isin(list(routes)) & F.col("landing_key").isNotNull())
     keys = wanted.select("landing_key").distinct()
-    newest = latest_documents(payloads.join(keys, "landing_key", "left_semi"))
+    newest = latest_documents(chosen_rows(payloads, keys))
     return wanted.select("catalog_pos", "landing_key").join(newest, "landing_key", "inner").select(
         "catalog_pos", "landing_key", "fetched_at", "body"
     )
