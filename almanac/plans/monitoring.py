@@ -14,7 +14,7 @@ from almanac.operators.ordering import with_global_position
 from almanac.plans.ingest import AS_OF, reject_reason
 from almanac.session import checkpoint_root, new_work_folder
 from almanac.sources.catalog import routed_catalog
-from almanac.sources.landing import DEFAULT_TTL_SECONDS, distinct_documents, freshness, latest_documents
+from almanac.sources.landing import DEFAULT_TTL_SECONDS, chosen_rows, distinct_documents, freshness
 from almanac.sources.tables import empty_table, read_table
 
 # Calls a day that the commodity provider allows.
@@ -87,7 +87,7 @@ def nightly_outcomes(
     routed = routed_catalog(catalog).select("catalog_pos", "indicator_name", "route", "landing_key")
     wanted = payloads.join(routed.select("landing_key").distinct(), "landing_key", "left_semi")
     chosen = wanted.select(*DOCUMENT_KEY, F.explode(alive).alias("run")).groupBy("landing_key", "run").agg(F.max("fetched_at").alias("fetched_at"))
-    documents = payloads.join(chosen.select(*DOCUMENT_KEY).distinct(), DOCUMENT_KEY, "left_semi")
+    documents = chosen_rows(payloads, chosen.select(*DOCUMENT_KEY))
     verdicts = parse_documents(documents).select(
         *DOCUMENT_KEY, F.col("reason").alias("doc_reason"), F.exists("numbers", lambda x: x.isNotNull()).alias("_has_values")
     )
@@ -131,11 +131,12 @@ def provider_calls(
     The newest document of each key is parsed. Older ones are parsed only where the newest is rejected."""
     spark = payloads.sparkSession
     keys = freshness(catalog, payloads, as_of, ttl_seconds).groupBy("landing_key", "freshness").agg(F.min("catalog_pos").alias("catalog_pos"))
-    past = payloads.where(F.col("fetched_at") <= F.lit(as_of)).join(keys.select("landing_key"), "landing_key", "left_semi")
+    past = chosen_rows(payloads.where(F.col("fetched_at") <= F.lit(as_of)), keys.select("landing_key"))
+    last = past.groupBy("landing_key").agg(F.max("fetched_at").alias("fetched_at"))
     path = f"{new_work_folder(spark, 'calls')}/newest"
-    document_verdicts(latest_documents(past)).select(*DOCUMENT_KEY, F.col("reason").alias("_rejected")).write.parquet(path)
+    document_verdicts(chosen_rows(past, last)).select(*DOCUMENT_KEY, F.col("reason").alias("_rejected")).write.parquet(path)
     newest = spark.read.parquet(path)
-    older = document_verdicts(past.join(newest.where("_rejected is not null").select("landing_key"), "landing_key", "left_semi"))
+    older = document_verdicts(chosen_rows(past, newest.where("_rejected is not null").select("landing_key")))
     accepted = newest.where("_rejected is null").select(*DOCUMENT_KEY).unionByName(older.where("reason is null").select(*DOCUMENT_KEY))
     last_accepted = accepted.groupBy("landing_key").agg(F.max("fetched_at").alias("last_accepted"))
     reason = (
