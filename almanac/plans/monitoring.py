@@ -4,15 +4,17 @@ and which documents to fetch next."""
 from __future__ import annotations
 
 import datetime as dt
+import json
+from collections import Counter, defaultdict
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almanac.operators import dimension, staging
 from almanac.operators.documents import ALPHA_VANTAGE_PREFIX, DOCUMENT_KEY, document_verdicts, parse_documents
 from almanac.operators.ordering import with_global_position
 from almanac.plans.ingest import AS_OF, reject_reason
-from almanac.session import checkpoint_root, new_work_folder
+from almanac.session import new_work_folder
 from almanac.sources.catalog import routed_catalog
 from almanac.sources.landing import DEFAULT_TTL_SECONDS, chosen_rows, distinct_documents, freshness
 from almanac.sources.tables import empty_table, read_table
@@ -22,50 +24,48 @@ DAILY_CALLS = 25
 FIRST_NIGHT = dt.datetime(2026, 10, 2, tzinfo=dt.timezone.utc)
 
 
-def _json_type(value: Column) -> Column:
-    name = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
-    kinds = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
-    return F.coalesce(*(F.when(name == k, F.lit(kind)) for k, kind in kinds.items()), F.lit("number"))
+_JSON_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null", float: "number"}
 
 
-def _json_values(payloads: DataFrame) -> DataFrame:
-    """Each document that is valid JSON as one value: its key, fetch time, ``path``, ``json_type``, ``value``.
+def _no_json(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
 
-    The parser stops after the first value. The body is therefore read as the first of two list elements, of
-    which the second is the body's hash, so a body that goes on after its end does not pass."""
-    whole = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',"'), F.md5("body"), F.lit('"]')))
-    documents = distinct_documents(payloads).select(*DOCUMENT_KEY, F.md5("body").alias("_hash"), whole.alias("_whole"))
-    alone = (F.try_variant_get("_whole", "$[1]", "string") == F.col("_hash")) & F.try_variant_get("_whole", "$[2]", "variant").isNull()
-    value = F.variant_get("_whole", "$[0]", "variant")
-    return documents.where(alone).select(*DOCUMENT_KEY, F.lit("$").alias("path"), _json_type(value).alias("json_type"), value.alias("value"))
+
+def _count_values(body: str | None) -> list[tuple[str, str, int]]:
+    """(path, JSON type, number) of the values in a document; none if it is not valid JSON."""
+    try:
+        level = {"$": [json.loads(body or "", parse_int=float, parse_constant=_no_json)]}
+    except (ValueError, RecursionError):
+        return []
+    found: Counter = Counter()
+    while level:
+        below = defaultdict(list)
+        for path, values in level.items():
+            for kind, number in Counter(map(type, values)).items():
+                found[path, _JSON_TYPES[kind]] += number
+            for value in values:
+                if type(value) is dict:
+                    for name, inner in value.items():
+                        below[f"{path}.{name}"].append(inner)
+                elif type(value) is list and value:
+                    below[f"{path}[]"] += value
+        level = below
+    # A name may hold half of a surrogate pair, which has no UTF-8.
+    return [(path.encode("utf-8", "replace").decode(), kind, number) for (path, kind), number in found.items()]
 
 
 def fields_of_documents(payloads: DataFrame) -> DataFrame:
     """Per provider, path and JSON type: in how many documents such values occur, how often, and when the
     first and the last of these documents were fetched.
 
-    ``$`` is the whole document, ``.name`` a field and ``[]`` any element of an array. Documents are opened
-    level by level. Each level's objects and arrays are checkpointed, and counts are kept per document, so
-    the number of steps follows how deeply documents are nested, not how many or how long they are.
+    ``$`` is the whole document, ``.name`` a field and ``[]`` any element of an array. Each document is opened
+    where it is read and gives one row per path and type, so its values are neither shuffled nor written.
     Bodies that are not JSON are left out. Of a name repeated in one object the last value counts."""
-    spark = payloads.sparkSession
-    checkpoint_root(spark)
-    path = f"{new_work_folder(spark, 'fields')}/counts"
-    level = _json_values(payloads)
-    while True:
-        level.groupBy(*DOCUMENT_KEY, "path", "json_type").agg(F.count("*").alias("occurrences")).write.mode("append").parquet(path)
-        nested = level.where("json_type in ('object', 'array')").checkpoint()
-        if nested.isEmpty():
-            break
-        inner = nested.select(*DOCUMENT_KEY, "path", F.col("value").alias("_outer")).lateralJoin(
-            spark.tvf.variant_explode(F.col("_outer").outer())
-        )
-        step = F.when(F.col("key").isNull(), F.lit("[]")).otherwise(F.concat(F.lit("."), "key"))
-        level = inner.select(*DOCUMENT_KEY, F.concat("path", step).alias("path"), _json_type(F.col("value")).alias("json_type"), "value")
-    provider = F.substring_index("landing_key", "/", 1).alias("provider")
-    # Names with dots or brackets can give values of different levels the same path.
-    per_document = spark.read.parquet(path).groupBy(*DOCUMENT_KEY, "path", "json_type").agg(F.sum("occurrences").alias("occurrences"))
-    return per_document.groupBy(provider, "path", "json_type").agg(
+    count = F.udf(_count_values, "array<struct<path: string, json_type: string, occurrences: long>>", useArrow=False)
+    counted = distinct_documents(payloads).select("landing_key", "fetched_at", count("body").alias("_values"))
+    return counted.select("landing_key", "fetched_at", F.inline("_values")).groupBy(
+        F.substring_index("landing_key", "/", 1).alias("provider"), "path", "json_type"
+    ).agg(
         F.count("*").alias("documents"),
         F.sum("occurrences").alias("occurrences"),
         F.min("fetched_at").alias("first_fetched"),
