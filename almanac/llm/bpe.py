@@ -31,6 +31,7 @@ from almanac.llm.tables import read, written
 LONG_CHARS = 1 << 16
 PIECE_CHARS = 1 << 14
 CACHED_WORDS = 300_000
+ENCODED_AT_ONCE = 4096
 BATCH_BYTES = 4 << 20
 
 _PLAIN_SPACE = re.compile("[ \t\n\r]+")
@@ -58,9 +59,14 @@ class WordEncoder:
         self.tokenizer.no_padding()
         if self.tokenizer.decoder is not None or self.ids("a b") != self.ids("a") + self.ids("\n b "):
             raise ValueError(f"{path} keeps white space or has a decoder of its own")
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all words and give memory back: Python processes outlive their tasks, and later ones need it."""
         self._ids: dict[str, bytes] = {}
         self._text: dict[str, str] = {}
         self._earlier = self._ids, self._text
+        pa.default_memory_pool().release_unused()
 
     def ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -103,9 +109,11 @@ class WordEncoder:
         new = [w for w in absent if w not in earlier_ids]
         for word in absent.difference(new):
             self._ids[word], self._text[word] = earlier_ids[word], earlier_text[word]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        self._ids.update(zip(new, (_packed(i) for i in found), strict=True))
-        self._text.update(zip(new, self.tokenizer.decode_batch(found, skip_special_tokens=False), strict=True))
+        for at in range(0, len(new), ENCODED_AT_ONCE):  # what the tokenizer returns takes far more memory than the ids
+            some = new[at : at + ENCODED_AT_ONCE]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            self._ids.update(zip(some, (_packed(i) for i in found), strict=True))
+            self._text.update(zip(some, self.tokenizer.decode_batch(found, skip_special_tokens=False), strict=True))
         return [self._ids[w] for w in words], [self._text[w] for w in words]
 
 
@@ -167,6 +175,7 @@ def _encode_short(path: str):
                 columns = [whole.column(0).slice(at, size), *enc.encode_all(texts.slice(at, size))]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "decoded"])
                 at += size
+        enc.forget()
 
     return encode
 

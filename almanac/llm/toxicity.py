@@ -46,8 +46,8 @@ class Model(NamedTuple):
 
 
 def features(text: np.ndarray) -> np.ndarray:
-    """Distinct feature numbers of a text given as bytes. The bits above ``TABLE_BITS`` are the
-    place in ``OCCURRENCES``."""
+    """Distinct feature numbers of a text given as bytes, ascending. The bits above ``TABLE_BITS``
+    are the place in ``OCCURRENCES``."""
     data = np.full(len(text) + 2, 32, dtype=np.uint32)
     data[1:-1] = _FOLD[text]
     state, found = np.zeros(len(data), dtype=np.uint32), []
@@ -58,16 +58,8 @@ def features(text: np.ndarray) -> np.ndarray:
             found.append((mixed ^ (mixed >> np.uint32(13))) * np.uint32(0x9E3779B1) >> np.uint32(32 - TABLE_BITS))
     if not found:
         return np.zeros(0, dtype=np.uint32)
-    every, found = np.concatenate(found), []
-    last = np.empty(1 << TABLE_BITS, dtype=np.int32)
-    for times in range(1, OCCURRENCES[-1] + 1):  # each turn takes one occurrence of every run away
-        places = np.arange(len(every), dtype=np.int32)
-        last[every] = places
-        taken = last[every] == places
-        if times in OCCURRENCES:
-            found.append(every[taken] + np.uint32(OCCURRENCES.index(times) << TABLE_BITS))
-        every = every[~taken]
-    return np.concatenate(found)
+    runs, times = np.unique(np.concatenate(found), return_counts=True)
+    return np.concatenate([runs[times >= least] + np.uint32(k << TABLE_BITS) for k, least in enumerate(OCCURRENCES)])
 
 
 def texts_as_bytes(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -76,40 +68,61 @@ def texts_as_bytes(texts: pa.Array) -> Iterator[np.ndarray]:
             yield data[a:b]
 
 
+def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sum of each part of ``values``; parts follow one another and may be empty."""
+    sums, filled = np.zeros(len(sizes)), sizes > 0
+    sums[filled] = np.add.reduceat(values, (np.cumsum(sizes) - sizes)[filled], dtype=np.float64)
+    return sums
+
+
 def fit(texts: pa.Array, labels: np.ndarray, *, rounds: int = 16, batch: int = 128, decay: float = 1e-4) -> Model:
     """Ratios by counting, then weights by stochastic gradient steps with a rate per feature.
     Without rows of both kinds, every score is the smoothed share of toxic rows."""
     levels = len(OCCURRENCES)
     size = levels << TABLE_BITS
-    rows = [features(t).astype(np.int32) for t in texts_as_bytes(texts)]
     kinds = np.array([(labels == 0).sum(), (labels == 1).sum()], dtype=np.float64)
     share = (kinds + 1) / (kinds.sum() + 2)
     counts = 2 * share[:, None] * np.ones(size)  # a feature never seen has a ratio of nothing
-    for row, label in zip(rows, labels.tolist(), strict=True):
-        counts[label, row] += 1
+    for text, label in zip(texts_as_bytes(texts), labels.tolist(), strict=True):
+        counts[label, features(text)] += 1
     ratio = np.log(counts[1] / share[1]) - np.log(counts[0] / share[0])
     weight, intercept = np.zeros(size), float(np.log(share[1] / share[0]))
     if not kinds.all():
         return Model(ratio.astype(np.float32), weight.astype(np.float32), intercept)
 
+    # Features are numbered anew, frequent ones of each number of occurrences first, so that steps mostly touch
+    # memory that is near. The sample is held as the low 16 bits of these numbers, with the size of each run of
+    # numbers that have the same high bits.
+    given = np.lexsort((-counts.sum(axis=0), np.arange(size) >> TABLE_BITS))
+    number = np.empty(size, dtype=np.int32)
+    number[given] = np.arange(size)
+    ratio = ratio[given]
+    bases = np.arange(0, size, 1 << 16)
+    rows, runs, lengths = [], [], []
+    for text in texts_as_bytes(texts):
+        row = np.sort(number[features(text)])
+        rows.append(row.astype(np.uint16))
+        runs.append(np.diff(np.searchsorted(row, bases), append=len(row)))
+        lengths.append(np.sqrt(_sums(ratio[row] ** 2, runs[-1].reshape(levels, -1).sum(axis=1)) + 1e-9))
+    runs, lengths = np.array(runs), np.array(lengths)
+    sizes = runs.reshape(len(rows), levels, -1).sum(axis=2)
     squares, square = np.full(size, 1e-8), 1e-8
     order = np.random.default_rng(0)
     for _ in range(rounds):
         for some in np.array_split(order.permutation(len(rows)), max(1, len(rows) // batch)):
-            picked = [rows[i] for i in some]
-            at = np.concatenate(picked)
-            of = np.repeat(np.arange(len(some)), [len(p) for p in picked])
-            value = ratio[at]
-            part = of * levels + (at >> TABLE_BITS)
-            value /= np.sqrt(np.bincount(part, value * value, len(some) * levels) + 1e-9)[part]
-            score = np.bincount(of, weight[at] * value, len(some)) + intercept
+            at = np.concatenate([rows[i] for i in some], dtype=np.intp)
+            at += np.repeat(np.tile(bases, len(some)), runs[some].ravel())
+            parts = sizes[some].ravel()
+            score = (_sums((ratio * weight)[at], parts).reshape(-1, levels) / lengths[some]).sum(axis=1) + intercept
             error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - labels[some]) / len(some)
-            step = np.bincount(at, value * error[of], size) + decay * weight
+            step = np.bincount(at, np.repeat((error[:, None] / lengths[some]).ravel(), parts), size)
+            step *= ratio
+            step += decay * weight
             squares += step * step
             weight -= 0.5 * step / np.sqrt(squares)
             square += error.sum() ** 2
             intercept -= 0.5 * error.sum() / np.sqrt(square)
-    return Model(ratio.astype(np.float32), weight.astype(np.float32), float(intercept))
+    return Model(ratio[number].astype(np.float32), weight[number].astype(np.float32), float(intercept))
 
 
 def score(model: Model, texts: pa.Array) -> np.ndarray:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from almanac.llm.bpe import encode_documents, encode_long, encoder, word_tokenizer
+from almanac.llm.bpe import _encode_short, encode_documents, encode_long, encoder, word_tokenizer
 
 ALPHABET = ["a", "b", "the", "er", " ", "\n", "'s", "'", "!", "1", "É", "é", "ß", "中", "\U0001f600", "\x1c", "\x0b", "\x0c", "\x85", " ", "<|endoftext|>", "T", "|>"]
 TEXTS = st.lists(st.sampled_from(ALPHABET), max_size=60).map("".join)
@@ -31,6 +31,13 @@ def test_pieces_join_to_the_encoding_of_the_whole(text, size):
     assert encode_long(enc, [(t, enc.tokens(t)) for t in cuts]).tolist() == enc.ids(text)
 
 
+def test_no_words_are_kept_after_a_task():
+    batch = pa.RecordBatch.from_arrays([pa.array([1, 2]), pa.array(["some words", None])], names=["doc_id", "text"])
+    encoded = _encode_short(word_tokenizer())(iter([batch]))
+    assert len(next(encoded)) == 2 and encoder(word_tokenizer())._ids
+    assert next(encoded, None) is None and not encoder(word_tokenizer())._ids
+
+
 def test_documents_with_long_and_odd_rows(spark):
     rng = random.Random(2)
     unsplit = "".join(rng.choices("abcdefghilmnoprstu", k=3000))
