@@ -2,7 +2,9 @@ from __future__ import annotations
 
 import random
 
+from almanac.llm import components
 from almanac.llm.components import connected_components
+from almanac.llm.tables import written
 
 
 def plain_components(links):
@@ -40,3 +42,41 @@ def test_a_long_chain_takes_few_jobs(spark):
         assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("components-of-a-chain")) <= 8
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_rows_follow_the_nodes_however_often_links_repeat(spark, monkeypatch):
+    rows, forests = [], components._forests
+
+    def counted(*args):
+        found = written(forests(*args), "counted")
+        rows.append(found.count())
+        return found
+
+    monkeypatch.setattr(components, "_forests", counted)
+    table = spark.range(16 * 400).selectExpr("id % 400 div 2 * 3 + id % 2 as a", "a + 1 as b").repartition(5)
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "100")
+    try:
+        found = {r.node: r.component for r in connected_components(table, task_links=100).collect()}
+    finally:
+        spark.conf.set(batch, before)
+    assert found == {node: node - node % 3 for node in range(600)}
+    assert len(rows) > 1
+    assert sum(rows) <= 2 * len(found)
+
+
+def test_chains_and_dense_graphs_are_joined_from_small_parts(spark):
+    rng = random.Random(5)
+    ids = rng.sample(range(10**6), 1500)
+    links = [*zip(ids[:1000], ids[1:1000], strict=False)]
+    links += [(rng.choice(ids[1000:]), rng.choice(ids[1000:])) for _ in range(2000)]
+    table = spark.createDataFrame(links, "a long, b long")
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "100")
+    try:
+        found = {r.node: r.component for r in connected_components(table, task_links=100).collect()}
+    finally:
+        spark.conf.set(batch, before)
+    assert found == plain_components(links)
